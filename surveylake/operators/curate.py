@@ -15,7 +15,6 @@ from surveylake.presets import (
     SPECIAL_CODES,
     InformalityRule,
 )
-from surveylake.session import join_lookup
 
 # States are two-digit codes, so a state lookup has at most 100 rows.
 MAX_STATES = 100
@@ -58,9 +57,17 @@ def derive_region(
     state_col: str = "UF",
     columns=("region_code", "region_name"),
 ) -> DataFrame:
-    """Attach region columns by state code; no row is added or lost."""
-    lookup = regions.select(F.col("uf").alias("_uf"), *columns).dropDuplicates(["_uf"])
-    joined = join_lookup(df, lookup, df[state_col] == lookup["_uf"], "left", max_rows=MAX_STATES * 10)
+    """Attach region columns by state code; no row is added or lost.
+
+    States are two-digit codes, so after keeping one row per code in 0-99 the
+    lookup has at most 100 rows and is always broadcast.
+    """
+    lookup = (
+        regions.where(F.col("uf").between(0, MAX_STATES - 1))
+        .select(F.col("uf").alias("_uf"), *columns)
+        .dropDuplicates(["_uf"])
+    )
+    joined = df.join(F.broadcast(lookup), df[state_col] == lookup["_uf"], "left")
     return joined.drop("_uf")
 
 

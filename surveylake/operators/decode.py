@@ -113,24 +113,31 @@ def tag_records(
     )
 
 
-def first_copies(tagged: DataFrame, fields: list[Field]) -> DataFrame:
-    """Records that pass the rules, one per group of byte-identical copies within
-    a file: the copy with the smallest line number, with the group size.
-
-    Copies are grouped by (file, length, MD5, xxHash64) of the record bytes; the
-    aggregation is partial on the map side, so even a record repeated across a
-    large share of the file is combined before the shuffle.
+def distinct_records(tagged: DataFrame, fields: list[Field]) -> DataFrame:
+    """One row per group of byte-identical records within a file: the smallest
+    line number, the group size and the (shared) drop reason and fields.
+
+    Copies are grouped by (file, length, MD5, xxHash64) of the record bytes, so
+    the record itself is never shuffled.  The aggregation is partial on the map
+    side: a record repeated across a large share of a file (blank lines, say)
+    is combined before the shuffle and never lands whole in one task.
     """
-    valid = tagged.where(F.col("reason").isNull())
-    return valid.groupBy("source_file", *KEY_COLUMNS).agg(
+    return tagged.groupBy("source_file", *KEY_COLUMNS).agg(
         F.min("line_no").alias("line_no"),
         F.count(F.lit(1)).alias("copies"),
+        F.any_value("reason").alias("reason"),
         F.any_value("file_year").alias("file_year"),
         F.any_value("file_quarter").alias("file_quarter"),
         *[F.any_value(f.name).alias(f.name) for f in fields],
     )
 
 
+def first_copies(tagged: DataFrame, fields: list[Field]) -> DataFrame:
+    """Records that pass the rules, one per group of copies (the first line)."""
+    valid = tagged.where(F.col("reason").isNull())
+    return distinct_records(valid, fields).drop("reason")
+
+
 def typed_fields(
     texts: DataFrame,
     fields: list[Field],

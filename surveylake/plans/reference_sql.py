@@ -223,3 +223,145 @@ FIND_SMALL_CELLS = GOLD_CTE + """
 SELECT UF, V2007, V2009, V2010, VD3004, count(*) AS n FROM gold
 GROUP BY UF, V2007, V2009, V2010, VD3004 HAVING count(*) < 5
 """
+
+_TEXT_RAW = ",\n    ".join(
+    f"NULLIF(trim(CAST(line[{s}:{s + w - 1}] AS VARCHAR)), '') AS {v}" for v, s, w, _ in LAYOUT
+)
+
+DECODE_FIXED_WIDTH = f"""
+SELECT source_file, line_no,
+    {_TEXT_RAW}
+FROM survey_lines
+"""
+
+_VALID = {
+    t: ("'([0-9]+[.][0-9]*|[.][0-9]+)'" if t == "decimal" else "'[0-9]+'") for t in ("int", "long", "decimal")
+}
+_ANY_BAD = " OR ".join(f"({v} IS NOT NULL AND NOT regexp_full_match({v}, {_VALID[t]}))" for v, _, _, t in LAYOUT)
+
+CHECK_DECODE_QUALITY = TAGGED_CTE + f"""
+SELECT source_file, count(*) AS lines,
+  count(*) FILTER (WHERE pre_reason = 'blank') AS blank,
+  count(*) FILTER (WHERE pre_reason = 'short') AS short,
+  count(*) FILTER (WHERE rec_len >= 464 AND ({_ANY_BAD})) AS bad_field,
+  count(*) FILTER (WHERE rec_len >= 464 AND NOT coalesce(
+      regexp_full_match(Ano, '[0-9]+') AND regexp_full_match(Trimestre, '[0-9]+')
+      AND CAST(Ano AS INTEGER) = CAST(NULLIF(fy, '') AS INTEGER)
+      AND CAST(Trimestre AS INTEGER) = CAST(NULLIF(fq, '') AS INTEGER), false)) AS period_mismatch
+FROM reasons GROUP BY source_file
+"""
+
+NULLIFY_SPECIAL_CODES = TAGGED_CTE + ",\nkept AS (SELECT * FROM reasons WHERE reason IS NULL)\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{v}' AS variable, count(*) FILTER (WHERE {v} IS NULL) AS blank,
+  count(*) FILTER (WHERE {v} IS NOT NULL AND NOT regexp_full_match({v}, {_VALID[t]})) AS unparsable,
+  count(*) FILTER (WHERE {v} IS NOT NULL AND regexp_full_match({v}, {_VALID[t]}) AND {"CAST(" + v + " AS INTEGER) = 9" if v == "V2010" else "false"}) AS special,
+  count(*) FILTER (WHERE {v} IS NULL OR NOT regexp_full_match({v}, {_VALID[t]}) {"OR CAST(" + v + " AS INTEGER) = 9" if v == "V2010" else ""}) AS nulls
+FROM kept"""
+    for v, _, _, t in LAYOUT
+)
+
+DROP_DUPLICATE_RECORDS = TAGGED_CTE + """
+SELECT source_file, min(line_no) AS line_no, count(*) AS copies FROM reasons GROUP BY source_file, rec
+"""
+
+QUARANTINE_BAD_RECORDS = TAGGED_CTE + """
+SELECT source_file, line_no, reason, line FROM reasons WHERE reason IS NOT NULL
+"""
+
+LABEL_INFORMALITY = SILVER_CTE + """
+SELECT source_file, line_no, VD4009, V4019,
+  CASE WHEN VD4009 IN (2, 4, 6, 10) THEN 1 WHEN VD4009 IN (1, 3, 5, 7) THEN 0
+       WHEN VD4009 IN (8, 9) AND V4019 IS NOT DISTINCT FROM 1 THEN 0
+       WHEN VD4009 IN (8, 9) THEN 1 END AS alvo
+FROM silver WHERE VD4002 = 1
+"""
+
+LABEL_CONTRIBUTION_PROXY = SILVER_CTE + """
+SELECT source_file, line_no, VD4012, CASE WHEN VD4012 IS NULL THEN NULL WHEN VD4012 = 1 THEN 0 ELSE 1 END AS proxy
+FROM silver WHERE VD4002 = 1
+"""
+
+DERIVE_REGION = SILVER_CTE + """
+SELECT s.source_file, s.line_no, s.UF, r.region_code, r.region_name
+FROM silver s LEFT JOIN state_regions r ON s.UF = r.uf
+"""
+
+_SILVER_COLS = ", ".join(["source_file", "line_no"] + [v for v, _, _, _ in LAYOUT])
+_GOLD_COLS = ", ".join(["source_file", "line_no", "Ano", "Trimestre", "UF", "region_name"] + [v for v, _, _, _ in LAYOUT[3:]] + ["alvo"])
+
+BUILD_SILVER_LAYER = SILVER_CTE + f"\nSELECT {_SILVER_COLS} FROM silver\n"
+UNION_PERIODS_ACROSS_LAYOUTS = BUILD_SILVER_LAYER
+BUILD_GOLD_LAYER = GOLD_CTE + f"\nSELECT {_GOLD_COLS} FROM gold\n"
+
+RECONCILE_LAYERS = GOLD_CTE + """,
+per AS (
+  SELECT CAST(NULLIF(fy, '') AS INTEGER) AS ano, CAST(NULLIF(fq, '') AS INTEGER) AS trimestre,
+    count(*) AS bronze_rows, count(*) FILTER (WHERE reason IS NULL) AS silver_rows
+  FROM reasons GROUP BY 1, 2
+),
+g AS (SELECT file_year AS ano, file_quarter AS trimestre, count(*) AS gold_rows FROM gold GROUP BY 1, 2),
+losses AS (
+  SELECT CAST(NULLIF(fy, '') AS INTEGER) AS ano, CAST(NULLIF(fq, '') AS INTEGER) AS trimestre,
+    'silver' AS stage, reason, count(*) AS n FROM reasons WHERE reason IS NOT NULL GROUP BY 1, 2, 4
+  UNION ALL
+  SELECT file_year, file_quarter, 'gold', 'not_employed', count(*) FROM silver
+    WHERE VD4002 IS NULL OR VD4002 <> 1 GROUP BY 1, 2
+  UNION ALL
+  SELECT file_year, file_quarter, 'gold', 'no_target', count(*) FROM labelled WHERE alvo IS NULL GROUP BY 1, 2
+)
+SELECT l.ano, l.trimestre, l.stage, l.reason, l.n, p.bronze_rows, p.silver_rows, coalesce(g.gold_rows, 0) AS gold_rows
+FROM losses l
+JOIN per p ON l.ano IS NOT DISTINCT FROM p.ano AND l.trimestre IS NOT DISTINCT FROM p.trimestre
+LEFT JOIN g ON l.ano IS NOT DISTINCT FROM g.ano AND l.trimestre IS NOT DISTINCT FROM g.trimestre
+WHERE l.n > 0
+"""
+
+NULL_AUDIT = GOLD_CTE + ",\nlong AS (\n" + "\n  UNION ALL ".join(
+    [f"SELECT 'silver' AS layer, file_year AS ano, file_quarter AS trimestre, '{c}' AS column_name, {c} IS NULL AS missing FROM silver"
+     for c in _SILVER_COLS.split(", ")]
+    + [f"SELECT 'gold', file_year, file_quarter, '{c}', {c} IS NULL FROM gold" for c in _GOLD_COLS.split(", ")]
+) + """
+)
+SELECT layer, ano, trimestre, column_name, count(*) AS rows, count(*) FILTER (WHERE missing) AS nulls
+FROM long GROUP BY ALL
+"""
+
+DUPLICATE_RATE = GOLD_CTE + """
+SELECT 'bronze' AS layer, count(*) AS rows, count(DISTINCT (source_file, rec)) AS distinct_keys,
+  CASE WHEN count(*) > 0 THEN 1 - count(DISTINCT (source_file, rec)) / count(*) END AS rate FROM raw
+UNION ALL
+SELECT 'silver', count(*), count(DISTINCT (source_file, line_no)),
+  CASE WHEN count(*) > 0 THEN 1 - count(DISTINCT (source_file, line_no)) / count(*) END FROM silver
+UNION ALL
+SELECT 'gold', count(*), count(DISTINCT (source_file, line_no)),
+  CASE WHEN count(*) > 0 THEN 1 - count(DISTINCT (source_file, line_no)) / count(*) END FROM gold
+"""
+
+RESUME_INTERRUPTED_REFRESH = GOLD_CTE + """
+SELECT 'silver' AS layer, file_year AS ano, file_quarter AS trimestre, count(*) AS rows, 0 AS duplicate_rows
+FROM silver GROUP BY 2, 3
+UNION ALL
+SELECT 'gold', file_year, file_quarter, count(*), 0 FROM gold GROUP BY 2, 3
+"""
+
+FIND_MISSING_PERIODS = """
+WITH grid AS (SELECT y AS ano, q AS trimestre FROM range(2023, 2026) t(y), range(1, 5) s(q)),
+present AS (
+  SELECT DISTINCT CAST(regexp_extract(source_file, '^HLS_0([1-4])([0-9]{4})[.]txt$', 2) AS INTEGER) AS ano,
+    CAST(regexp_extract(source_file, '^HLS_0([1-4])([0-9]{4})[.]txt$', 1) AS INTEGER) AS trimestre
+  FROM survey_lines WHERE regexp_full_match(source_file, 'HLS_0[1-4][0-9]{4}[.]txt')
+)
+SELECT g.ano, g.trimestre FROM grid g ANTI JOIN present p USING (ano, trimestre)
+"""
+
+INSPECT_LATEST_PERIOD = """
+WITH named AS (
+  SELECT *, CAST(regexp_extract(source_file, '^HLS_0([1-4])([0-9]{4})[.]txt$', 2) AS INTEGER) AS y,
+    CAST(regexp_extract(source_file, '^HLS_0([1-4])([0-9]{4})[.]txt$', 1) AS INTEGER) AS q
+  FROM survey_lines WHERE regexp_full_match(source_file, 'HLS_0[1-4][0-9]{4}[.]txt')
+),
+latest AS (SELECT y, q FROM named ORDER BY y DESC, q DESC LIMIT 1)
+SELECT source_file, line_no, CAST(octet_length(line) AS INTEGER) AS n_bytes,
+  CAST(line[1:200] AS VARCHAR) AS head
+FROM named JOIN latest USING (y, q) ORDER BY line_no LIMIT 10
+"""
