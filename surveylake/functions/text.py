@@ -3,9 +3,12 @@ runs in a vectorised pandas UDF over the (small) label columns."""
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +33,8 @@ def squeeze_spaces(text: Column) -> Column:
 def is_all_upper(text: Column) -> Column:
     """True when the text has letters and none of them is lower case."""
     return (text == F.upper(text)) & (text != F.lower(text))
+
+
+# Executors run these functions without the package installed: ship the
+# module's code with the task instead of a reference to it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from surveylake.functions.numbers import is_valid_number, null_special, parse_number
 from surveylake.functions.periods import file_quarter, file_year
-from surveylake.functions.records import field_text, is_blank, strip_cr
+from surveylake.functions.records import field_text, is_blank_record, record_field_text, record_length
 from surveylake.presets import FILE_PREFIX, MIN_RECORD_BYTES, SPECIAL_CODES
 
 # A layout holds at most one variable per byte of the widest record.
@@ -84,32 +84,38 @@ def tag_records(
     :func:`first_copies`.  ``rec_len``/``rec_md5``/``rec_xxhash`` identify the
     record bytes so copies can be grouped without shuffling the record itself.
     """
-    rec = strip_cr(F.col("line"))
+    line = F.col("line")
     yf, qf = _by_name(fields, year_field), _by_name(fields, quarter_field)
-    staged = lines.select(
-        *LINEAGE,
-        *(["line"] if keep_line else []),
-        rec.alias("_rec"),
-    )
-    rec = F.col("_rec")
-    year = parse_number(field_text(rec, yf.start, yf.width), yf.type)
-    quarter = parse_number(field_text(rec, qf.start, qf.width), qf.type)
+    staged = lines.select("source_file", "line_no", "line", record_length(line).alias("rec_len"))
+    rec_len = F.col("rec_len")
+
+    def text(f: Field) -> Column:
+        # A record that passes the length rule has at least ``min_bytes`` bytes,
+        # so a field ending by then never reaches its trailing CR and is sliced
+        # from the line directly; later fields are clipped at the record's end.
+        if f.start + f.width - 1 <= min_bytes:
+            return field_text(line, f.start, f.width)
+        return record_field_text(line, rec_len, f.start, f.width)
+
+    year = parse_number(text(yf), yf.type)
+    quarter = parse_number(text(qf), qf.type)
     good_period = year.between(2000, 2099) & quarter.between(1, 4)
     reason = (
-        F.when(is_blank(rec), F.lit("blank"))
-        .when(F.octet_length(rec) < min_bytes, F.lit("short"))
+        F.when(is_blank_record(line, rec_len), F.lit("blank"))
+        .when(rec_len < min_bytes, F.lit("short"))
         .when(~F.coalesce(good_period, F.lit(False)), F.lit("bad_period"))
     )
+    record = line.substr(F.lit(1), rec_len)
     return staged.select(
         *LINEAGE,
         *(["line"] if keep_line else []),
         file_year(F.col("source_file"), prefix).alias("file_year"),
         file_quarter(F.col("source_file"), prefix).alias("file_quarter"),
         reason.alias("reason"),
-        F.octet_length(rec).alias("rec_len"),
-        F.unhex(F.md5(rec)).alias("rec_md5"),
-        F.xxhash64(rec).alias("rec_xxhash"),
-        *[field_text(rec, f.start, f.width).alias(f.name) for f in fields],
+        "rec_len",
+        F.unhex(F.md5(record)).alias("rec_md5"),
+        F.xxhash64(record).alias("rec_xxhash"),
+        *[text(f).alias(f.name) for f in fields],
     )
 
 
@@ -122,13 +128,12 @@ def distinct_records(tagged: DataFrame, fields: list[Field]) -> DataFrame:
     side: a record repeated across a large share of a file (blank lines, say)
     is combined before the shuffle and never lands whole in one task.
     """
-    return tagged.groupBy("source_file", *KEY_COLUMNS).agg(
+    # Reason, period and fields are functions of (file, record bytes); grouping
+    # on them too changes no group and keeps the aggregation hash-based.
+    keys = ["source_file", *KEY_COLUMNS, "reason", "file_year", "file_quarter", *[f.name for f in fields]]
+    return tagged.groupBy(*keys).agg(
         F.min("line_no").alias("line_no"),
         F.count(F.lit(1)).alias("copies"),
-        F.any_value("reason").alias("reason"),
-        F.any_value("file_year").alias("file_year"),
-        F.any_value("file_quarter").alias("file_quarter"),
-        *[F.any_value(f.name).alias(f.name) for f in fields],
     )
 
 
