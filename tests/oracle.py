@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import math
@@ -23,6 +24,8 @@ def duckdb_rows(tables_dir: str, sql: str):
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (bytes, bytearray, memoryview)):
