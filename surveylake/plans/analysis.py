@@ -17,6 +17,7 @@ from surveylake.operators.curate import contribution_proxy, filter_employed, lab
 from surveylake.operators.decode import count_if
 from surveylake.plans.inputs import SurveyTables
 from surveylake.presets import ANALYSIS_CUTS, MIN_CELL_SIZE, QUASI_IDENTIFIERS
+from surveylake.session import materialize
 
 
 def informality_rate_by_sex_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,3 +116,38 @@ def group_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_small_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quasi-identifier combinations with fewer than five Gold records."""
     return stats.small_cells(SurveyTables(spark, tables_dir).gold(), QUASI_IDENTIFIERS, MIN_CELL_SIZE)
+
+
+def describe_gold_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptive statistics of every Gold column."""
+    from surveylake.operators.describe import describe_all
+
+    survey = SurveyTables(spark, tables_dir)
+    gold = materialize(survey.gold().select(*survey.gold_columns()))
+    return describe_all(gold)
+
+
+def weighted_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population-weighted statistics of the numeric Gold variables."""
+    from surveylake.operators.describe import weighted_describe as describe
+
+    columns = ["V2009", "VD2003", "VD4016", "VD4017", "VD4031"]
+    gold = materialize(SurveyTables(spark, tables_dir).gold().select("V1028", *columns))
+    return describe(gold, columns)
+
+
+def approximate_income_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted usual-income percentiles by formal status and sex.
+
+    Computed exactly from cumulative weights per distinct income, which meets
+    any rank tolerance and costs one aggregation per value."""
+    from surveylake.operators.describe import weighted_quantiles
+
+    gold = SurveyTables(spark, tables_dir).gold()
+    long = materialize(
+        gold.where(F.col("V1028").isNotNull() & F.col("VD4016").isNotNull()).select(
+            "alvo", "V2007", F.col("VD4016").alias("value"), F.col("V1028").alias("w")
+        )
+    )
+    out = weighted_quantiles(long, ["alvo", "V2007"], (0.1, 0.25, 0.5, 0.75, 0.9))
+    return out.select("alvo", "V2007", F.col("p").cast("double").alias("p"), F.col("value").cast("bigint").alias("value"))

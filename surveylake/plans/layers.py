@@ -24,7 +24,7 @@ from surveylake.operators.curate import (
 )
 from surveylake.operators.decode import KEY_COLUMNS, count_if, distinct_records, typed_fields
 from surveylake.plans.inputs import SurveyTables
-from surveylake.session import workspace
+from surveylake.session import materialize, workspace
 from surveylake.sources.layers import (
     PERIOD_COLUMNS,
     commit_periods,
@@ -199,7 +199,7 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in and out of each layer per source period, with a named rule for
     every lost row."""
     survey = SurveyTables(spark, tables_dir)
-    records = distinct_records(survey.tagged(), survey.fields)
+    records = materialize(distinct_records(survey.tagged(), survey.fields))
     silver, silver_losses = _silver_and_losses(records, survey)
     silver_losses = silver_losses.withColumn("stage", F.lit("silver"))
     gold_losses = _gold_losses(silver).withColumn("stage", F.lit("gold"))
@@ -230,7 +230,7 @@ def _null_counts(df: DataFrame, columns: list[str], layer: str) -> DataFrame:
 def null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL values per column of Silver and Gold, per source period."""
     survey = SurveyTables(spark, tables_dir)
-    silver = survey.silver()
+    silver = materialize(survey.silver())
     gold = gold_frame(silver, survey.regions())
     return _null_counts(silver, survey.silver_columns(), "silver").unionByName(
         _null_counts(gold, survey.gold_columns(), "gold")
@@ -248,14 +248,14 @@ def _key_rate(df: DataFrame, layer: str, keys) -> DataFrame:
 def duplicate_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of duplicate records in Bronze, Silver and Gold."""
     survey = SurveyTables(spark, tables_dir)
-    tagged = survey.tagged()
-    bronze = tagged.groupBy("source_file", *KEY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).agg(
+    records = materialize(distinct_records(survey.tagged(), survey.fields))
+    bronze = records.agg(
         F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_keys")
     ).select(
         F.lit("bronze").alias("layer"), "rows", "distinct_keys",
         F.when(F.col("rows") > 0, 1 - F.col("distinct_keys") / F.col("rows")).alias("rate"),
     )
-    silver = survey.silver()
+    silver = typed_fields(records.where(F.col("reason").isNull()), survey.fields, survey.special_codes)
     gold = gold_frame(silver, survey.regions())
     return bronze.unionByName(_key_rate(silver, "silver", ["source_file", "line_no"])).unionByName(
         _key_rate(gold, "gold", ["source_file", "line_no"])

@@ -365,3 +365,42 @@ SELECT source_file, line_no, CAST(octet_length(line) AS INTEGER) AS n_bytes,
   CAST(line[1:200] AS VARCHAR) AS head
 FROM named JOIN latest USING (y, q) ORDER BY line_no LIMIT 10
 """
+
+_GOLD_NUMERIC = [c for c in _GOLD_COLS.split(", ") if c not in ("source_file", "region_name")]
+
+DESCRIBE_GOLD_LAYER = GOLD_CTE + ",\nsel AS (SELECT " + _GOLD_COLS + " FROM gold)\n" + "\nUNION ALL\n".join(
+    [f"""SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean,
+  stddev_samp(CAST({c} AS DOUBLE)) AS std, min(CAST({c} AS DOUBLE)) AS min,
+  quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS q50,
+  quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75, max(CAST({c} AS DOUBLE)) AS max,
+  NULL::BIGINT AS unique, NULL::VARCHAR AS top, NULL::BIGINT AS freq FROM sel""" for c in _GOLD_NUMERIC]
+    + [f"""SELECT '{c}', count({c}), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  CASE WHEN count({c}) > 0 THEN count(DISTINCT {c}) END,
+  (SELECT {c} FROM sel WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1),
+  (SELECT count(*) FROM sel WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)
+FROM sel""" for c in ("source_file", "region_name")]
+)
+
+_WCOLS = ("V2009", "VD2003", "VD4016", "VD4017", "VD4031")
+
+WEIGHTED_DESCRIBE = GOLD_CTE + ",\nlong AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS BIGINT) AS value, V1028 AS w FROM gold WHERE {c} IS NOT NULL AND V1028 IS NOT NULL"
+    for c in _WCOLS
+) + """),
+m AS (SELECT column_name, count(*) AS n, sum(w) AS weight, sum(w * value) AS wx, sum(w * value * value) AS wxx
+      FROM long GROUP BY column_name),
+v AS (SELECT column_name, value, sum(w) AS w FROM long GROUP BY column_name, value),
+c AS (SELECT column_name, value, sum(w) OVER (PARTITION BY column_name ORDER BY value) AS cw,
+        sum(w) OVER (PARTITION BY column_name) AS tw FROM v),
+q AS (SELECT column_name,
+        min(value) FILTER (WHERE cw >= 0.25 * tw) AS q25, min(value) FILTER (WHERE cw >= 0.5 * tw) AS q50,
+        min(value) FILTER (WHERE cw >= 0.75 * tw) AS q75 FROM c GROUP BY column_name)
+SELECT m.column_name, m.n, CAST(m.weight AS DECIMAL(38,8)) AS weight,
+  CASE WHEN m.weight <> 0 THEN CAST(m.wx AS DOUBLE) / CAST(m.weight AS DOUBLE) END AS mean,
+  CASE WHEN m.weight <> 0 THEN sqrt(greatest(CAST(m.wxx AS DOUBLE) / CAST(m.weight AS DOUBLE)
+       - power(CAST(m.wx AS DOUBLE) / CAST(m.weight AS DOUBLE), 2), 0)) END AS std,
+  CASE WHEN m.weight <> 0 THEN CAST(q.q25 AS DOUBLE) END AS q25,
+  CASE WHEN m.weight <> 0 THEN CAST(q.q50 AS DOUBLE) END AS q50,
+  CASE WHEN m.weight <> 0 THEN CAST(q.q75 AS DOUBLE) END AS q75
+FROM m LEFT JOIN q USING (column_name)
+"""

@@ -77,3 +77,15 @@ def join_lookup(
     if row_count_at_most(small, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder.
+
+    Used where one derived frame feeds several branches of a job, so the raw
+    input is decoded once instead of once per branch; a lost executor re-reads
+    the checkpoint instead of recomputing from the raw lines.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
