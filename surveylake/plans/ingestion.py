@@ -177,71 +177,101 @@ def refresh_dictionary_archive(spark: SparkSession, tables_dir: str, lake_dir: s
         return spark.createDataFrame([], "archive STRING, member STRING, bytes BIGINT, sha256 STRING")
 
 
-def ingest_quarterly_archives(
+def load_resolved(
     spark: SparkSession,
     tables_dir: str,
-    lake_dir: str | None = None,
+    lake: str,
+    archives: DataFrame,
     years=DEFAULT_YEARS,
     quarters=DEFAULT_QUARTERS,
     prefix: str = FILE_PREFIX,
-    fail_on_error: bool = False,
-) -> DataFrame:
-    """Load each configured quarter's archive into Bronze idempotently and
-    report one status per quarter.
-
-    Every period is tried; with ``fail_on_error`` an :class:`IngestionFailed`
-    is raised afterwards if any period ended in erro.
-    """
-    lake = workspace(spark, tables_dir, lake_dir)
-    archives = _archives(spark, tables_dir, "path", "modification_time", "content")
+) -> list[tuple]:
+    """Load the given archive rows that their periods resolve to: replace each
+    valid period's Bronze text, write its manifest after the data, and upsert
+    the period's status.  Returns the (ano, trimestre, status) loaded."""
     links = resolve_archive_links(spark, tables_dir, years, quarters, prefix)
-    resolved = _resolved_archives(links, archives.select("path", "modification_time"))
+    everything = _archives(spark, tables_dir, "path", "modification_time")
+    resolved = _resolved_archives(links, everything)
     wanted = archives.join(F.broadcast(resolved.select("path").where(F.col("path").isNotNull())), "path", "left_semi")
     # One pass over each archive feeds Bronze, the checksums and the statuses.
     contents = archive_contents(wanted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        loads = period_loads(spark, tables_dir, years, quarters, prefix, contents=contents).persist()
-        good = loads.where(F.col("status") != "erro").select(
-            "path", "ano", "trimestre"
-        )
-        lines = contents.where(F.col("line_no").isNotNull()).join(
-            F.broadcast(good), contents["archive_path"] == good["path"]
-        )
+        summaries = contents.where(F.col("line_no").isNull())
+        present = summaries.select("archive_path")
+        loads = period_loads(spark, tables_dir, years, quarters, prefix, contents=contents)
+        loads = loads.join(F.broadcast(present), loads["path"] == present["archive_path"], "left_semi")
+        # Periods with no link or archive are only reported by a full run.
+        loads = loads.persist()
+        good = loads.where(F.col("status") != "erro").select("path", "ano", "trimestre")
+        lines = contents.where(F.col("line_no").isNotNull()).join(F.broadcast(good), contents["archive_path"] == good["path"])
         bronze = lines.select(
             F.format_string(f"{prefix}_0%d%d.txt", F.col("trimestre"), F.col("ano")).alias("source_file"),
-            "line_no",
-            "line",
-            F.col("ano").alias("file_year"),
-            F.col("trimestre").alias("file_quarter"),
+            "line_no", "line", F.col("ano").alias("file_year"), F.col("trimestre").alias("file_quarter"),
         )
         write_layer(bronze, f"{lake}/{BRONZE}", sort_within=("line_no",))
         manifests = loads.where(F.col("status") != "erro").select(
-            F.col("archive_url").alias("source_url"),
-            "source_file",
-            "linhas",
-            "sha256",
+            F.col("archive_url").alias("source_url"), "source_file", "linhas", "sha256",
             F.current_timestamp().alias("load_timestamp"),
-            F.col("ano").alias("file_year"),
-            F.col("trimestre").alias("file_quarter"),
+            F.col("ano").alias("file_year"), F.col("trimestre").alias("file_quarter"),
         )
         (
             manifest_json(manifests).coalesce(1).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_year", "file_quarter").json(f"{lake}/{BRONZE_MANIFESTS}")
         )
-        statuses = loads.select("ano", "trimestre", "status", "source_file", "linhas", "sha256")
-        statuses.withColumn("run_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{lake}/{LOAD_STATUS}")
-        failed = [f"{r.ano}Q{r.trimestre}" for r in loads.where(F.col("status") == "erro").select("ano", "trimestre").collect()]
+        statuses = loads.select(
+            "ano", "trimestre", "status", "source_file", "linhas", "sha256",
+            F.current_timestamp().alias("run_at"), F.col("ano").alias("file_year"), F.col("trimestre").alias("file_quarter"),
+        )
+        write_layer(statuses, f"{lake}/{LOAD_STATUS}")
+        done = [(r.ano, r.trimestre, r.status) for r in loads.select("ano", "trimestre", "status").collect()]
         loads.unpersist()
     finally:
         contents.unpersist()
+    return done
+
+
+def ingest_quarterly_archives(
+    spark: SparkSession,
+    tables_dir: str,
+    lake_dir: str | None = None,
+    years=DEFAULT_YEARS,
+    quarters=DEFAULT_QUARTERS,
+    prefix: str = FILE_PREFIX,
+    fail_on_error: bool = False,
+) -> DataFrame:
+    """Load each configured quarter's archive into Bronze idempotently and
+    report one status per quarter.
+
+    Every period is tried; with ``fail_on_error`` an :class:`IngestionFailed`
+    is raised afterwards if any period ended in erro.
+    """
+    lake = workspace(spark, tables_dir, lake_dir)
+    archives = _archives(spark, tables_dir, "path", "modification_time", "content")
+    load_resolved(spark, tables_dir, lake, archives, years, quarters, prefix)
+    # Periods without a link or a landed archive: erro, old data untouched.
+    links = resolve_archive_links(spark, tables_dir, years, quarters, prefix)
+    resolved = _resolved_archives(links, archives.select("path", "modification_time"))
+    missing = resolved.where(F.col("path").isNull()).select(
+        "ano", "trimestre", F.lit("erro").alias("status"), F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("bigint").alias("linhas"), F.lit(None).cast("string").alias("sha256"),
+        F.current_timestamp().alias("run_at"), F.col("ano").alias("file_year"), F.col("trimestre").alias("file_quarter"),
+    )
+    write_layer(missing, f"{lake}/{LOAD_STATUS}")
     try:
         refresh_dictionary_archive(spark, tables_dir, lake)
     except Exception as exc:
         log.warning("dictionary refresh failed: %s", exc)
-    if failed and fail_on_error:
-        raise IngestionFailed(f"periods not loaded: {sorted(failed)}")
-    return spark.read.parquet(f"{lake}/{LOAD_STATUS}").drop("run_at")
+    stored = spark.read.parquet(f"{lake}/{LOAD_STATUS}")
+    grid = period_grid(spark, years, quarters)
+    out = stored.join(F.broadcast(grid), ["ano", "trimestre"], "left_semi").select(
+        "ano", "trimestre", "status", "source_file", "linhas", "sha256"
+    )
+    if fail_on_error:
+        failed = sorted(f"{r.ano}Q{r.trimestre}" for r in out.where(F.col("status") == "erro").collect())
+        if failed:
+            raise IngestionFailed(f"periods not loaded: {failed}")
+    return out
 
 
 def summarize_load_statuses(
