@@ -13,18 +13,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@F.pandas_udf("string")
-def nfc(labels: pd.Series) -> pd.Series:
-    """Unicode NFC form of each label."""
+def _nfc(labels: pd.Series) -> pd.Series:
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
-@F.pandas_udf("string")
-def nfc_casefold(labels: pd.Series) -> pd.Series:
-    """NFC form, case-folded (full Unicode case folding)."""
+def _nfc_casefold(labels: pd.Series) -> pd.Series:
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).casefold())
 
 
+def nfc(text: Column) -> Column:
+    """Unicode NFC form of each label."""
+    return F.pandas_udf(_nfc, "string")(text)
+
+
+def nfc_casefold(text: Column) -> Column:
+    """NFC form, case-folded (full Unicode case folding)."""
+    return F.pandas_udf(_nfc_casefold, "string")(text)
+
+
 def squeeze_spaces(text: Column) -> Column:
     """Inner runs of white space collapsed to one space, ends trimmed."""
     return F.trim(F.regexp_replace(text, r"\s+", " "))

@@ -16,6 +16,16 @@ from surveylake.presets import MIN_RECORD_BYTES, SPECIAL_CODES
 from surveylake.sources.tables import read_table
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots
+    (a small file with one row group, say) over all slots before the CPU-heavy
+    decode.  Large inputs already have many splits and are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class SurveyTables:
     def __init__(
         self,
@@ -37,7 +47,7 @@ class SurveyTables:
         return layout_fields(self.table("layout"))
 
     def lines(self) -> DataFrame:
-        return self.table("survey_lines", "source_file", "line_no", "line")
+        return spread_small_input(self.table("survey_lines", "source_file", "line_no", "line"))
 
     def tagged(self, keep_line: bool = False) -> DataFrame:
         return tag_records(self.lines(), self.fields, min_bytes=self.min_bytes, keep_line=keep_line)

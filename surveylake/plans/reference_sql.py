@@ -404,3 +404,10 @@ SELECT m.column_name, m.n, CAST(m.weight AS DECIMAL(38,8)) AS weight,
   CASE WHEN m.weight <> 0 THEN CAST(q.q75 AS DOUBLE) END AS q75
 FROM m LEFT JOIN q USING (column_name)
 """
+
+HASH_TRAIN_TEST_SPLIT = GOLD_CTE + """
+SELECT source_file, line_no,
+  CASE WHEN ('0x' || substr(md5(source_file || ':' || line_no || ':42'), 1, 8))::BIGINT % 100 < 20
+       THEN 'test' ELSE 'train' END AS split
+FROM gold
+"""
