@@ -37,7 +37,7 @@ def test_summaries_validity_counts_and_checksums(spark):
     rows = {r.archive_path: r for r in archive_summaries(_archives(spark, CASES)).collect()}
     first = rows["landing/2023/HLS_012023.zip"]
     assert (first.member, first.error, first.linhas) == ("X.TXT", None, 3)
-    assert first.sha256 == hashlib.sha256(b"a\r\nb\rc\nd").hexdigest() and first.bytes == 9
+    assert first.sha256 == hashlib.sha256(b"a\r\nb\rc\nd").hexdigest() and first.bytes == len(b"a\r\nb\rc\nd")
     assert rows["landing/2023/HLS_022023.zip"].error == "no_text_member"
     assert rows["landing/2023/HLS_032023.zip"].error == "several_text_members"
     assert rows["landing/2023/HLS_042023.zip"].error == "unreadable"

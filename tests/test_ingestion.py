@@ -58,6 +58,7 @@ def test_statuses_and_idempotent_load(spark, data_root, lake):
     assert len(first) == 12
     assert {r.status for r in first.values()} == {"baixado", "sem_mudanca", "substituido", "erro"}
     bronze = spark.read.parquet(f"{lake}/bronze")
+    bronze_rows = bronze.count()
     counts = {(r.file_year, r.file_quarter): r["count"] for r in bronze.groupBy("file_year", "file_quarter").count().collect()}
     for key, r in first.items():
         if r.status == "erro":
@@ -66,7 +67,8 @@ def test_statuses_and_idempotent_load(spark, data_root, lake):
             assert counts[key] == r.linhas
     again = {(r.ano, r.trimestre): tuple(r) for r in ingestion.ingest_quarterly_archives(spark, tables, lake).collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
-    assert spark.read.parquet(f"{lake}/bronze").count() == bronze.count()
+    # The rerun rewrites each loaded period, so the table is listed afresh.
+    assert spark.read.parquet(f"{lake}/bronze").count() == bronze_rows
     manifests = spark.read.json(f"{lake}/bronze_manifests")
     assert manifests.count() == sum(1 for r in first.values() if r.status != "erro")
 
