@@ -105,6 +105,43 @@ def weighted_crosstab(
     return finish_rate(out.withColumn("rows", F.col("rows").cast("bigint")))
 
 
+def age_band_start(age: Column, starts) -> Column:
+    """Lower bound of the band holding ``age``: the greatest start not above it,
+    0 below the first start, NULL for a NULL age."""
+    band = F.lit(0)
+    for start in sorted(starts):
+        band = F.when(age >= start, F.lit(start)).otherwise(band)
+    return F.when(age.isNotNull(), band)
+
+
+def age_band_label(start: Column, starts) -> Column:
+    """Printable band for a band start: "14-17", ..., "60+", "0-13" below the first."""
+    bounds = sorted(starts)
+    label = F.when(start == 0, F.lit(f"0-{bounds[0] - 1}"))
+    for low, high in zip(bounds, bounds[1:]):
+        label = label.when(start == low, F.lit(f"{low}-{high - 1}"))
+    return label.when(start == bounds[-1], F.lit(f"{bounds[-1]}+"))
+
+
+def rate_by_age_band(df: DataFrame, starts, by: str, age: str = "V2009", target: str = TARGET, weight: str = WEIGHT) -> DataFrame:
+    """Rate per age band and ``by`` value, per band over all ``by`` values, and
+    over everyone; one hash aggregation with rollup."""
+    banded = weighted(df, weight).withColumn("band_start", age_band_start(F.col(age), starts))
+    agg = banded.rollup("band_start", by).agg(
+        F.grouping("band_start").alias("_gb"), F.grouping(by).alias("_gs"), *rate_aggs(target, weight)
+    )
+    return finish_rate(agg).select(
+        age_band_label(F.col("band_start"), starts).alias("age_band"),
+        "band_start",
+        by,
+        (F.col("_gb") == 1).alias("all_ages"),
+        (F.col("_gs") == 1).alias(f"all_{by}"),
+        "rows",
+        "weight",
+        "rate",
+    )
+
+
 def rate_with_gap(df: DataFrame, keys, target: str = TARGET, weight: str = WEIGHT) -> DataFrame:
     """Rate per group plus its difference to the overall rate."""
     agg = weighted(df, weight).groupBy(*keys).agg(*rate_aggs(target, weight))
@@ -215,11 +252,14 @@ def cross_targets(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
 
 
 __all__ = [
+    "age_band_label",
+    "age_band_start",
     "count_if",
     "cross_targets",
     "group_balance",
     "income_gap",
     "population_by",
+    "rate_by_age_band",
     "rate_with_gap",
     "small_cells",
     "trend_by_quarter",

@@ -16,7 +16,7 @@ from surveylake.operators import stats
 from surveylake.operators.curate import contribution_proxy, filter_employed, label_informality
 from surveylake.operators.decode import count_if
 from surveylake.plans.inputs import SurveyTables
-from surveylake.presets import ANALYSIS_CUTS, MIN_CELL_SIZE, QUASI_IDENTIFIERS
+from surveylake.presets import AGE_BAND_STARTS, ANALYSIS_CUTS, MIN_CELL_SIZE, QUASI_IDENTIFIERS
 from surveylake.session import materialize
 
 
@@ -84,6 +84,19 @@ def weighted_rate_by_sex_and_race(spark: SparkSession, tables_dir: str) -> DataF
     return out.select("V2007", "V2010", "rows", "weight", "rate", "gap_to_all")
 
 
+def informality_rate_by_age_band(spark: SparkSession, tables_dir: str, starts=AGE_BAND_STARTS) -> DataFrame:
+    """Weighted informality rate by age band and sex, with each band's total
+    over both sexes and the overall row.
+
+    Bands run from each start in ``starts`` to the next; ages below the first
+    start form band 0 and a NULL age its own group."""
+    out = stats.rate_by_age_band(SurveyTables(spark, tables_dir).gold(), starts, "V2007")
+    return out.select(
+        "age_band", "band_start", F.col("V2007").cast("int").alias("V2007"),
+        "all_ages", F.col("all_V2007").alias("all_sexes"), "rows", "weight", "rate",
+    )
+
+
 def population_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted population by record period and occupation condition (Silver)."""
     return stats.population_by(SurveyTables(spark, tables_dir).silver(), ["Ano", "Trimestre", "VD4002"])

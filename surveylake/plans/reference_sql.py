@@ -161,6 +161,21 @@ SELECT V2007, V2010, rows, CAST(w AS DECIMAL(38,8)) AS weight,
 FROM g
 """
 
+# Age bands 0-13, 14-17, 18-24, 25-39, 40-59 and 60+, by sex, with rollup totals.
+INFORMALITY_RATE_BY_AGE_BAND = GOLD_CTE + """,
+banded AS (
+  SELECT *, CASE WHEN V2009 IS NULL THEN NULL WHEN V2009 >= 60 THEN 60 WHEN V2009 >= 40 THEN 40
+    WHEN V2009 >= 25 THEN 25 WHEN V2009 >= 18 THEN 18 WHEN V2009 >= 14 THEN 14 ELSE 0 END AS band_start
+  FROM gold WHERE V1028 IS NOT NULL
+)
+SELECT CASE band_start WHEN 0 THEN '0-13' WHEN 14 THEN '14-17' WHEN 18 THEN '18-24' WHEN 25 THEN '25-39'
+    WHEN 40 THEN '40-59' WHEN 60 THEN '60+' END AS age_band,
+  band_start, V2007, grouping(band_start) = 1 AS all_ages, grouping(V2007) = 1 AS all_sexes,
+  count(*) AS rows, CAST(sum(V1028) AS DECIMAL(38,8)) AS weight,
+  CAST(sum(V1028 * alvo) AS DOUBLE) / NULLIF(CAST(sum(V1028) AS DOUBLE), 0) AS rate
+FROM banded GROUP BY ROLLUP (band_start, V2007)
+"""
+
 POPULATION_TOTALS_BY_PERIOD = SILVER_CTE + """
 SELECT Ano, Trimestre, VD4002, count(*) AS rows, CAST(sum(V1028) AS DECIMAL(38,8)) AS population
 FROM silver WHERE V1028 IS NOT NULL GROUP BY Ano, Trimestre, VD4002

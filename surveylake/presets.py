@@ -62,6 +62,9 @@ FORBIDDEN_FEATURES = (
 # business size, tenure, household role.
 ANALYSIS_CUTS = ("V2007", "V2010", "region_name", "VD3004", "VD4010", "VD4011", "V4018", "V4040", "VD2002")
 
+# Lower bounds of the labour-market age bands: 14-17, 18-24, 25-39, 40-59, 60+.
+AGE_BAND_STARTS = (14, 18, 25, 40, 60)
+
 # Protected attributes for the equity analysis.
 PROTECTED = ("V2007", "V2010")
 

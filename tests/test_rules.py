@@ -75,3 +75,26 @@ def test_orphan_code(spark):
     book = spark.createDataFrame([(2023, "V2007", 1, "Man"), (2023, "V2007", 2, "Woman")], "year INT, variable STRING, code INT, label STRING")
     rows = orphan_codes(records, book, ["V2007"]).collect()
     assert [(r.variable, r.code, r.n) for r in rows] == [("V2007", 3, 1)]
+
+
+def test_age_bands_edges_and_rollup(spark):
+    from decimal import Decimal
+
+    from surveylake.operators.stats import rate_by_age_band
+
+    rows = [
+        (None, 1, 1, Decimal("2")), (13, 1, 0, Decimal("1")), (14, 1, 1, Decimal("1")), (17, 2, 0, Decimal("3")),
+        (18, 2, 1, Decimal("1")), (59, 1, 0, Decimal("1")), (60, 2, 1, Decimal("4")), (99, 2, 0, Decimal("4")),
+        (30, 1, 1, None),
+    ]
+    df = spark.createDataFrame(rows, "V2009 INT, V2007 INT, alvo INT, V1028 DECIMAL(22,8)")
+    out = {(r.band_start, r.V2007, r.all_ages, r.all_V2007): r for r in rate_by_age_band(df, (14, 18, 25, 40, 60), "V2007").collect()}
+    assert out[(0, 1, False, False)].age_band == "0-13"
+    assert out[(14, None, False, True)].rows == 2 and out[(14, None, False, True)].age_band == "14-17"
+    assert out[(14, None, False, True)].rate == 0.25
+    assert out[(18, 2, False, False)].age_band == "18-24"
+    assert out[(40, 1, False, False)].age_band == "40-59"
+    assert out[(60, None, False, True)].age_band == "60+" and out[(60, None, False, True)].rate == 0.5
+    assert out[(None, 1, False, False)].age_band is None and out[(None, 1, False, False)].rows == 1
+    total = out[(None, None, True, True)]
+    assert total.rows == 8 and float(total.weight) == 17.0

@@ -13,6 +13,7 @@ READ_ONLY = [
     (analysis.informality_trend_by_quarter, reference_sql.INFORMALITY_TREND_BY_QUARTER),
     (analysis.informality_rate_by_state, reference_sql.INFORMALITY_RATE_BY_STATE),
     (analysis.weighted_rate_by_sex_and_race, reference_sql.WEIGHTED_RATE_BY_SEX_AND_RACE),
+    (analysis.informality_rate_by_age_band, reference_sql.INFORMALITY_RATE_BY_AGE_BAND),
     (analysis.population_totals_by_period, reference_sql.POPULATION_TOTALS_BY_PERIOD),
     (analysis.weighted_income_by_group, reference_sql.WEIGHTED_INCOME_BY_GROUP),
     (analysis.income_gap_formal_informal, reference_sql.INCOME_GAP_FORMAL_INFORMAL),
