@@ -32,3 +32,29 @@ JOBS = [
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_matches(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_income_quantiles_meet_rank_condition(spark, data_root, folder):
+    """Each percentile is an income of its group whose weight below is at most
+    p*W and whose weight at or below is at least p*W, within 1% of W."""
+    from decimal import Decimal
+
+    from tests.oracle import duckdb_rows
+
+    tables = f"{data_root}/{folder}"
+    sql = reference_sql.GOLD_CTE + "\nSELECT alvo, V2007, VD4016, V1028 FROM gold WHERE V1028 IS NOT NULL AND VD4016 IS NOT NULL"
+    groups = {}
+    for alvo, sex, income, w in duckdb_rows(tables, sql)[1]:
+        groups.setdefault((alvo, sex), []).append((income, Decimal(w)))
+    got = analysis.approximate_income_quantiles(spark, tables).collect()
+    assert {(r.alvo, r.V2007) for r in got} == set(groups)
+    assert len(got) == 5 * len(groups)
+    for r in got:
+        rows = groups[(r.alvo, r.V2007)]
+        total = sum(w for _, w in rows)
+        p = Decimal(str(r.p))
+        below = sum(w for v, w in rows if v < r.value)
+        upto = sum(w for v, w in rows if v <= r.value)
+        assert r.value in {v for v, _ in rows}
+        assert below <= p * total + total / 100 and upto >= p * total - total / 100
