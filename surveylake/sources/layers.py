@@ -33,16 +33,33 @@ def scan_layer(spark: SparkSession, path: str, schema: T.StructType | None = Non
         raise
 
 
+def _adaptive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+
+
 def write_layer(
     df: DataFrame,
     path: str,
     partition_by=PERIOD_COLUMNS,
     sort_within=None,
 ) -> None:
-    """Write ``df`` into the layer at ``path``, replacing only its own periods."""
+    """Write ``df`` into the layer at ``path``, replacing only its own periods.
+
+    Rows are first clustered by period with a rebalance: adaptive execution
+    splits a large period over tasks of the advisory size and merges small
+    ones, so each task writes few, well-sized files instead of one file per
+    period it happens to hold, and a period holding much of the data is never
+    written by a single task.  Without adaptive execution the rebalance is
+    skipped, since a plain shuffle by period would do exactly that.  Each
+    file is sorted by period and then ``sort_within``; sorting by the
+    partition columns first keeps the writer from re-sorting and dropping
+    that order.
+    """
     writer = df
+    if partition_by and _adaptive(df.sparkSession):
+        writer = writer.hint("rebalance", *partition_by)
     if sort_within:
-        writer = writer.sortWithinPartitions(*sort_within)
+        writer = writer.sortWithinPartitions(*partition_by, *sort_within)
     (
         writer.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
