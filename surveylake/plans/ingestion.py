@@ -208,7 +208,10 @@ def load_resolved(
             F.format_string(f"{prefix}_0%d%d.txt", F.col("trimestre"), F.col("ano")).alias("source_file"),
             "line_no", "line", F.col("ano").alias("file_year"), F.col("trimestre").alias("file_quarter"),
         )
-        write_layer(bronze, f"{lake}/{BRONZE}", sort_within=("line_no",))
+        # An archive is unzipped whole by one task and holds one period, so a
+        # task writes at most one file per archive; the raw lines are written
+        # where they were unzipped, without a shuffle.
+        write_layer(bronze, f"{lake}/{BRONZE}", sort_within=("line_no",), rebalance=False)
         manifests = loads.where(F.col("status") != "erro").select(
             F.col("archive_url").alias("source_url"), "source_file", "linhas", "sha256",
             F.current_timestamp().alias("load_timestamp"),

@@ -42,6 +42,7 @@ def write_layer(
     path: str,
     partition_by=PERIOD_COLUMNS,
     sort_within=None,
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` into the layer at ``path``, replacing only its own periods.
 
@@ -50,13 +51,14 @@ def write_layer(
     ones, so each task writes few, well-sized files instead of one file per
     period it happens to hold, and a period holding much of the data is never
     written by a single task.  Without adaptive execution the rebalance is
-    skipped, since a plain shuffle by period would do exactly that.  Each
+    skipped, since a plain shuffle by period would do exactly that; callers
+    whose tasks already hold one period each pass ``rebalance=False``.  Each
     file is sorted by period and then ``sort_within``; sorting by the
     partition columns first keeps the writer from re-sorting and dropping
     that order.
     """
     writer = df
-    if partition_by and _adaptive(df.sparkSession):
+    if rebalance and partition_by and _adaptive(df.sparkSession):
         writer = writer.hint("rebalance", *partition_by)
     if sort_within:
         writer = writer.sortWithinPartitions(*partition_by, *sort_within)
