@@ -92,3 +92,30 @@ def test_revision_diff_is_consistent(spark, data_root):
     for r in ingestion.diff_period_revisions(spark, f"{data_root}/sf0.01").collect():
         assert r.common + r.only_plain == r.plain_lines
         assert r.common + r.only_revised == r.revised_lines
+
+
+def test_period_changes_follow_checksums(spark, data_root):
+    """Status of each period from the resolved archive's text checksum (read by
+    zipfile) and the period's latest valid manifest."""
+    tables = f"{data_root}/sf0.01"
+    sums = {p: s for p, (_, _, s) in _expected(data_root).items()}
+    archives = pd.read_parquet(f"{tables}/archives.parquet", columns=["path", "modification_time"])
+    archives["name"] = archives.path.str.rsplit("/", n=1).str[-1]
+    latest = archives.sort_values(["modification_time", "path"]).groupby("name").path.last().to_dict()
+    links = {(r.ano, r.trimestre): r.archive_name for r in ingestion.resolve_archive_links(spark, tables).collect()}
+    manifests = {}
+    # The latest load wins; a manifest without a load time counts as oldest.
+    def load_order(r):
+        return (r.load_timestamp is not None, r.load_timestamp or 0, r.path)
+
+    for r in sorted(ingestion.read_manifests(spark, tables).where("valid").collect(), key=load_order):
+        manifests[(r.ano, r.trimestre)] = r.sha256
+    rows = ingestion.classify_period_changes(spark, tables).collect()
+    assert {(r.ano, r.trimestre) for r in rows} == set(links)
+    for r in rows:
+        name = links[(r.ano, r.trimestre)]
+        new = sums.get(latest.get(name)) if name else None
+        old = manifests.get((r.ano, r.trimestre))
+        assert (r.new_sha256, r.old_sha256) == (new, old)
+        status = "erro" if new is None else "baixado" if old is None else "sem_mudanca" if old == new else "substituido"
+        assert r.status == status
