@@ -114,7 +114,7 @@ class ByteBPE:
 
 
 @lru_cache(maxsize=2)
-def _coder(rank_file: bytes, pattern: str) -> ByteBPE:
+def cached_coder(rank_file: bytes, pattern: str) -> ByteBPE:
     return ByteBPE(rank_file, pattern)
 
 
@@ -143,7 +143,7 @@ def encode_texts(
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batch: pa.RecordBatch) -> pa.Array:
-        coder = _coder(shared.value, pattern)
+        coder = cached_coder(shared.value, pattern)
         lists = [coder.encode(t.as_py() or "") for t in batch.column(text)]
         ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*lists, np.zeros(0, np.int32)]), pa.int32()))
@@ -157,7 +157,7 @@ def decode_ids(df: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "de
 
     def made(batch: pa.RecordBatch) -> pa.Array:
         lists = pc.fill_null(batch.column(ids), pa.scalar([], pa.list_(pa.int32())))
-        return _coder(shared.value, SPLIT_PATTERN).decode(lists).cast(pa.binary())
+        return cached_coder(shared.value, SPLIT_PATTERN).decode(lists).cast(pa.binary())
 
     return _with_column(df, decoded, BinaryType(), made)
 
