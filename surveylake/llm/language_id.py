@@ -27,7 +27,7 @@ MAX_GRAM = 3
 SLOTS = 1 << 14
 # Texts are compared in stretches of so many characters, as a very long text contains nearly every n-gram.
 STRETCH = 4096
-STRETCHES_AT_ONCE = 256
+STRETCHES_AT_ONCE = 128
 TRAINING_DOCUMENTS = 2000
 LANDMARKS = 256
 RIDGE = 0.1
@@ -109,17 +109,22 @@ class LanguageModel:
 def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     """Fit on a middle stretch of each text. The first ``LANDMARKS`` texts with letters are the landmarks."""
     middles = [t[max(0, len(t) // 2 - STRETCH // 2) :][:STRETCH] for t in texts]
-    found, letters = presence(middles) if middles else (np.zeros((0, SLOTS), np.float32), np.zeros(0))
-    found, labels = found[letters > 0], np.array(languages, object)[letters > 0]
-    names = sorted(set(labels))
+    usable = [i for i, m in enumerate(middles) if any(map(str.isalpha, m))]
+    names = sorted({languages[i] for i in usable})
     if not names:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    unit = found / np.sqrt(found.sum(axis=1, keepdims=True))
-    landmarks = unit[:LANDMARKS]
+
+    def unit_rows(chosen: list[int]) -> np.ndarray:
+        found, _ = presence([middles[i] for i in chosen])
+        return found / np.sqrt(found.sum(axis=1, keepdims=True))
+
+    landmarks = unit_rows(usable[:LANDMARKS])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     sound = values > 1e-6 * values.max()
     whiten = vectors[:, sound] / np.sqrt(values[sound])
-    points = unit @ landmarks.T @ whiten
+    starts = range(0, len(usable), STRETCHES_AT_ONCE)
+    points = np.concatenate([unit_rows(usable[i : i + STRETCHES_AT_ONCE]) @ landmarks.T for i in starts]) @ whiten
+    labels = np.array([languages[i] for i in usable], object)
     one_hot = (labels[:, None] == np.array(names, object)).astype(float)
     ridge = points.T @ points + RIDGE * np.eye(points.shape[1])
     weights = landmarks.T @ (whiten @ np.linalg.solve(ridge, points.T @ one_hot))
