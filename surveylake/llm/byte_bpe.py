@@ -30,8 +30,9 @@ from surveylake.llm.work import read_corpus
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_RUN = re.compile(r" \s|\s ")
-# Words whose ids a worker remembers between texts.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a worker remembers between texts, and texts whose ids it holds at a time.
+REMEMBERED_WORDS = 500_000
+ROWS_AT_ONCE = 500
 
 
 def byte_characters() -> list[str]:
@@ -129,7 +130,7 @@ def _with_column(df: DataFrame, name: str, kind, make) -> DataFrame:
     columns = [c for c in df.columns if c != name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), make(batch)], [*columns, name])
 
     fields = [df.schema[c] for c in columns]
