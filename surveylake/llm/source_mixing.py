@@ -53,12 +53,12 @@ def with_features(documents: DataFrame) -> DataFrame:
 
 
 def train(documents: DataFrame, labels: DataFrame, domains: Sequence[str], rows: int = TRAINING_DOCUMENTS) -> PipelineModel | None:
-    """Classifier of the ``domains`` from at most ``rows`` labelled documents, the domains taking turns.
+    """Classifier of the ``domains`` from at most ``rows`` labelled documents, whose shares of the domains it learns.
 
     None if the labels name fewer than two of the domains.
     """
     index = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("int") - 1
-    known = bounded_sample(labels.select("doc_id", index.alias("label")).where("label >= 0"), "doc_id", rows, stratum="label")
+    known = bounded_sample(labels.select("doc_id", index.alias("label")).where("label >= 0"), "doc_id", rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"])
     hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_SLOTS, binary=True)
     assembler = VectorAssembler(inputCols=["hashed", "capitals", "symbols", "repeats"], outputCol="features")
