@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^([0-9]+[.][0-9]*|[.][0-9]+)$"
+INTEGER_PATTERN = r"^[0-9]+\z"
+DECIMAL_PATTERN = r"^([0-9]+[.][0-9]*|[.][0-9]+)\z"
 
 # Spark type of each layout type.
 SPARK_TYPES: dict[str, T.DataType] = {

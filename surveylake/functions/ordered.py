@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def join_same_group(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where NULL is a key like any other; each key column is kept once."""
+    right = right.withColumnsRenamed({k: f"_same_{k}" for k in keys})
+    same = [left[k].eqNullSafe(right[f"_same_{k}"]) for k in keys]
+    return left.join(right, same, how).drop(*(f"_same_{k}" for k in keys))
+
+
 def cumulative_sums(
     df: DataFrame,
     group_cols: list[str],
@@ -33,9 +40,7 @@ def cumulative_sums(
     splits = df.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(order_col), probs, 10_000).alias("_splits")
     )
-    # One row per group with ``buckets - 1`` split points: small and bounded
-    # by the number of groups, which is the cardinality of the grouping keys.
-    keyed = df.join(F.broadcast(splits), group_cols, "left")
+    keyed = join_same_group(df, splits, group_cols, "left")
     keyed = keyed.withColumn(
         "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col(order_col)))
     ).drop("_splits")
@@ -52,7 +57,7 @@ def cumulative_sums(
     offsets = totals.select(
         *group_cols, "_bucket", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]
     )
-    out = running.join(offsets, [*group_cols, "_bucket"], "left")
+    out = join_same_group(running, offsets, [*group_cols, "_bucket"], "left")
     return out.select(
         *df.columns, *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols]
     )

@@ -40,7 +40,7 @@ def canonical_labels(codebook: DataFrame) -> DataFrame:
 
 def coded_variables(codebook: DataFrame, columns: list[str]) -> list[str]:
     """Record columns that the codebook describes (a short list of names)."""
-    present = {r[0] for r in codebook.select("variable").distinct().limit(10_000).collect()}
+    present = {r[0] for r in codebook.where(F.col("variable").isin(columns)).select("variable").distinct().collect()}
     return [c for c in columns if c in present]
 
 

@@ -15,9 +15,7 @@ from surveylake.presets import (
     SPECIAL_CODES,
     InformalityRule,
 )
-
-# States are two-digit codes, so a state lookup has at most 100 rows.
-MAX_STATES = 100
+from surveylake.session import join_lookup
 
 
 def informality(df: DataFrame, rule: InformalityRule = DEFAULT_RULE) -> Column:
@@ -59,15 +57,10 @@ def derive_region(
 ) -> DataFrame:
     """Attach region columns by state code; no row is added or lost.
 
-    States are two-digit codes, so after keeping one row per code in 0-99 the
-    lookup has at most 100 rows and is always broadcast.
+    One lookup row per code counts; the lookup is broadcast if its size allows.
     """
-    lookup = (
-        regions.where(F.col("uf").between(0, MAX_STATES - 1))
-        .select(F.col("uf").alias("_uf"), *columns)
-        .dropDuplicates(["_uf"])
-    )
-    joined = df.join(F.broadcast(lookup), df[state_col] == lookup["_uf"], "left")
+    lookup = regions.select(F.col("uf").alias("_uf"), *columns).dropDuplicates(["_uf"])
+    joined = join_lookup(df, lookup, df[state_col] == lookup["_uf"])
     return joined.drop("_uf")
 
 

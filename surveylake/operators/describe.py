@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveylake.functions.numbers import safe_ratio
-from surveylake.functions.ordered import cumulative_sums
+from surveylake.functions.ordered import cumulative_sums, join_same_group
 
 QUARTILES = (0.25, 0.5, 0.75)
 TOTAL = T.DecimalType(38, 8)
@@ -110,7 +110,7 @@ def weighted_quantiles(long: DataFrame, group_cols: list[str], probs, weight: st
     per_value = long.groupBy(*group_cols, "value").agg(F.sum(weight).cast(TOTAL).alias("w"))
     cum = cumulative_sums(per_value, group_cols, "value", ["w"])
     totals = per_value.groupBy(*group_cols).agg(F.sum("w").cast(TOTAL).alias("_W"))
-    with_total = cum.join(totals, group_cols)
+    with_total = join_same_group(cum, totals, group_cols)
     probs_sql = ", ".join(f"CAST({p} AS DECIMAL(10,4))" for p in probs)
     exploded = with_total.withColumn("p", F.explode(F.expr(f"array({probs_sql})")))
     reached = exploded.where(F.col("cum_w") >= F.col("p") * F.col("_W"))
@@ -140,9 +140,10 @@ def weighted_describe(df: DataFrame, columns: list[str], weight: str = "V1028",
     pivot = quants.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == F.lit(p).cast("decimal(10,4)"), F.col("value"))).cast("double").alias(f"q{int(p * 100)}") for p in probs]
     )
-    out = moments.join(pivot, "column_name", "left")
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = every.join(moments, "column_name", "left").join(pivot, "column_name", "left")
     zero = F.col("weight").isNull() | (F.col("weight") == 0)
     return out.select(
-        "column_name", "n", "weight",
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "weight",
         *[F.when(~zero, F.col(c)).alias(c) for c in ("mean", "std", *[f"q{int(p * 100)}" for p in probs])],
     )

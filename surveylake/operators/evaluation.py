@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylake.functions.numbers import safe_ratio
-from surveylake.functions.ordered import cumulative_sums
+from surveylake.functions.ordered import cumulative_sums, join_same_group
 from surveylake.operators.decode import count_if
 
 SCORED_COLUMNS = ("k", "model", "label", "score", "prediction", "V2007", "V2010")
@@ -20,7 +20,7 @@ SCORED_COLUMNS = ("k", "model", "label", "score", "prediction", "V2007", "V2010"
 def confusion_aggs(label: str = "label", prediction: str = "prediction") -> list[Column]:
     y, p = F.col(label), F.col(prediction)
     return [
-        F.count(F.lit(1)).alias("n"),
+        F.count(p).alias("n"),
         count_if((p == 1) & (y == 1)).alias("tp"),
         count_if((p == 1) & (y == 0)).alias("fp"),
         count_if((p == 0) & (y == 1)).alias("fn"),
@@ -42,8 +42,7 @@ def with_rates(df: DataFrame) -> DataFrame:
 
 def classification_metrics(scored: DataFrame, by=("model",)) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 of class 1."""
-    rows = scored.where(F.col("prediction").isNotNull())
-    return with_rates(rows.groupBy(*by).agg(*confusion_aggs()))
+    return with_rates(scored.groupBy(*by).agg(*confusion_aggs()))
 
 
 def auc_roc(scored: DataFrame, by=("model",), label: str = "label", score: str = "score") -> DataFrame:
@@ -63,6 +62,7 @@ def auc_roc(scored: DataFrame, by=("model",), label: str = "label", score: str =
         F.sum("neg").cast("bigint").alias("negatives"),
         F.sum(contrib.cast("double")).alias("_area"),
     )
+    agg = join_same_group(scored.select(*by).distinct(), agg, list(by), "left").fillna(0, ["positives", "negatives"])
     return agg.select(
         *by, "positives", "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
@@ -73,7 +73,7 @@ def auc_roc(scored: DataFrame, by=("model",), label: str = "label", score: str =
 def common_records(scored: DataFrame, key: str = "k", model: str = "model") -> DataFrame:
     """Rows of the records scored (non-NULL) by every model present."""
     rows = scored.where(F.col("score").isNotNull())
-    n_models = rows.select(model).distinct().groupBy().agg(F.count(F.lit(1)).alias("_m"))
+    n_models = scored.select(model).distinct().groupBy().agg(F.count(F.lit(1)).alias("_m"))
     per_key = rows.groupBy(key).agg(F.count_distinct(model).alias("_k"))
     full = per_key.join(F.broadcast(n_models), F.col("_k") == F.col("_m")).select(key)
     return rows.join(full, key, "left_semi")

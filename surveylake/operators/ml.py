@@ -146,10 +146,8 @@ def prepare(gold: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, target: str =
     cols = [*KEY, target, *spec.variables, "V2007", "V2010"]
     split = assign_split(gold.select(*dict.fromkeys(cols)))
     if partitions is None:
-        # Every optimiser iteration is a job over all partitions: size them by
-        # rows (ROWS_PER_PARTITION each), up to the cluster's parallelism.
-        slots = max(1, split.sparkSession.sparkContext.defaultParallelism)
-        partitions = int(min(slots, max(1, -(-split.count() // ROWS_PER_PARTITION))))
+        # Sized by rows alone, so that a model doesn't depend on the cluster.
+        partitions = max(1, -(-split.count() // ROWS_PER_PARTITION))
     ordered = split.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
     ordered = ordered.withColumn("label", F.col(target).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
     train_raw = ordered.where(F.col("split") == "train")

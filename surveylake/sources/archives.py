@@ -13,6 +13,7 @@ import sys
 import hashlib
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -97,6 +98,16 @@ class _Batch:
         return batch
 
 
+# What reading a damaged, encrypted or unusually compressed archive raises.
+DAMAGED = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError)
+
+
+def _spread(archives: DataFrame) -> DataFrame:
+    """Archives dealt out to as many tasks as a shuffle has, however few files hold them."""
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path", "content").repartition(tasks, "path")
+
+
 def _stream_member(zf: zipfile.ZipFile, member: str, with_lines: bool):
     """Yield ("line", line_no, bytes) items, then ("end", size, lines, sha256)."""
     digest = hashlib.sha256()
@@ -135,7 +146,7 @@ def _contents(batches: Iterator[pa.RecordBatch], with_lines: bool) -> Iterator[p
             try:
                 zf = zipfile.ZipFile(io.BytesIO(contents[i].as_buffer()))
                 member, error = text_member(zf)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+            except DAMAGED:
                 member, error, zf = None, "unreadable", None
             if error:
                 out.add(archive_path=path, member=None, error=error)
@@ -150,7 +161,7 @@ def _contents(batches: Iterator[pa.RecordBatch], with_lines: bool) -> Iterator[p
                             yield out.flush()
                     else:
                         out.add(archive_path=path, member=member, bytes=item[1], linhas=item[2], sha256=item[3])
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, zipfile.LargeZipFile):
+            except DAMAGED:
                 out.add(archive_path=path, member=member, error="unreadable")
             if len(out) >= LINES_PER_BATCH:
                 yield out.flush()
@@ -167,8 +178,7 @@ def archive_contents(archives: DataFrame, with_lines: bool = True) -> DataFrame:
     the error that makes it invalid (unreadable, no_text_member,
     several_text_members).
     """
-    src = archives.select("path", "content")
-    return src.mapInArrow(lambda it: _contents(it, with_lines), CONTENT_DDL)
+    return _spread(archives).mapInArrow(lambda it: _contents(it, with_lines), CONTENT_DDL)
 
 
 def archive_summaries(archives: DataFrame) -> DataFrame:
@@ -187,13 +197,13 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 zf = zipfile.ZipFile(io.BytesIO(contents[i].as_buffer()))
                 infos = [info for info in zf.infolist() if not info.is_dir()]
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+            except DAMAGED:
                 out.add(archive=name, error="unreadable")
                 continue
             for info in infos:
                 try:
                     data = zf.read(info.filename)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError):
+                except DAMAGED:
                     out.add(archive=name, member=info.filename, error="unreadable")
                     continue
                 out.add(
@@ -206,7 +216,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def archive_members(archives: DataFrame) -> DataFrame:
     """Every member of each archive with its size, SHA-256 and bytes
     (documentation archives are small, so members are kept whole)."""
-    return archives.select("path", "content").mapInArrow(_members, MEMBER_DDL)
+    return _spread(archives).mapInArrow(_members, MEMBER_DDL)
 
 
 def read_landed_archives(spark: SparkSession, pattern: str) -> DataFrame:

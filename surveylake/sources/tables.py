@@ -19,6 +19,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path to read a table as a stream, which takes a single file only through a pattern."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one input table; ``columns`` prunes the scan to what the job needs."""
     reader = spark.read

@@ -15,17 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from surveylake.plans.ingestion import LOAD_STATUS, load_resolved
 from surveylake.presets import DEFAULT_QUARTERS, DEFAULT_YEARS, FILE_PREFIX
 from surveylake.session import workspace
+from surveylake.sources.tables import stream_path
 
 ARCHIVES_DDL = "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
 
 
 def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (
-        spark.readStream.schema(ARCHIVES_DDL)
-        .option("pathGlobFilter", "archives.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir.rstrip("/"))
-    )
+    """Landed archives as a stream, whether the table is one file or a folder of part files."""
+    return spark.readStream.schema(ARCHIVES_DDL).option("maxFilesPerTrigger", 1).parquet(stream_path(tables_dir, "archives"))
 
 
 def watch_landing_archives(

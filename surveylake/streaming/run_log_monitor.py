@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators.runlog import duration_seconds
 from surveylake.session import workspace
-from surveylake.sources.tables import table_path
+from surveylake.sources.tables import stream_path
 
 RUN_LOG_DDL = (
     "run_id BIGINT, stage STRING, started TIMESTAMP, ended TIMESTAMP, rows_in BIGINT, rows_out BIGINT, ok BOOLEAN"
@@ -29,7 +29,7 @@ def utc_day(ts: str) -> F.Column:
 
 def monitor(entries: DataFrame) -> DataFrame:
     """Streaming aggregate of a run-log stream."""
-    clean = entries.withColumn("stage", F.lower(F.trim("stage"))).dropDuplicates(["run_id", "stage"])
+    clean = entries.withColumn("stage", F.lower(F.trim("stage"))).dropDuplicates()
     duration = duration_seconds()
     return clean.groupBy(utc_day("started").alias("day"), "stage").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -39,14 +39,8 @@ def monitor(entries: DataFrame) -> DataFrame:
 
 
 def run_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = tables_dir.rstrip("/")
-    name = table_path(folder, "run_log").rsplit("/", 1)[-1]
-    return (
-        spark.readStream.schema(RUN_LOG_DDL)
-        .option("pathGlobFilter", name)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    """The run log as a stream, whether it is one file or a folder of part files."""
+    return spark.readStream.schema(RUN_LOG_DDL).parquet(stream_path(tables_dir, "run_log"))
 
 
 def monitor_run_log_stream(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -98,3 +98,22 @@ def test_age_bands_edges_and_rollup(spark):
     assert out[(None, 1, False, False)].age_band is None and out[(None, 1, False, False)].rows == 1
     total = out[(None, None, True, True)]
     assert total.rows == 8 and float(total.weight) == 17.0
+
+
+def test_line_ends_are_no_part_of_a_number(spark):
+    from surveylake.functions.numbers import parse_number
+
+    rows = spark.createDataFrame([("12",), ("12\r",), ("12\x85",), ("12\n",)], "text string")
+    assert [r[0] for r in rows.select(parse_number(rows["text"], "int")).collect()] == [12, None, None, None]
+
+
+def test_null_groups_and_unscored_models_keep_their_rows(spark):
+    from surveylake.functions.ordered import cumulative_sums
+    from surveylake.operators.evaluation import auc_roc, classification_metrics
+
+    rows = spark.createDataFrame([(None, 1, 2), (None, 3, 4), ("a", 1, 5)], "g string, v int, n int")
+    found = {(r["g"], r["v"]): r["cum_n"] for r in cumulative_sums(rows, ["g"], "v", ["n"]).collect()}
+    assert found == {(None, 1): 2, (None, 3): 6, ("a", 1): 5}
+    scored = spark.createDataFrame([("m", 1, None, None)], "model string, label int, score double, prediction int")
+    assert [tuple(r) for r in auc_roc(scored).collect()] == [("m", 0, 0, None)]
+    assert [(r["model"], r["n"]) for r in classification_metrics(scored).collect()] == [("m", 0)]
