@@ -30,6 +30,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
 # Mean log-likelihood ratio of a pair of characters from which a string counts as random.
 LEAST_RATIO = 1.0
+# Occurrences for which the overall frequency of a character counts beside those after a given one.
+PRIOR = 20
 TRAINING_DOCUMENTS = 1000
 RANDOM_STRINGS = 3000
 MARK = "[secret]"
@@ -50,7 +52,7 @@ def train_ratios(strings: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random against ordinary, from labelled strings.
 
     ``strings`` has the columns value and random; rows with a null don't count.
-    Every pair counts half an occurrence more, so unseen ones have a ratio too.
+    Where a character is rare, the next one is expected as it occurs after any other.
     """
     strings = strings.where("length(value) > 1 and random is not null")
     places = F.sequence(F.lit(1), F.length("value") - 1)
@@ -60,11 +62,15 @@ def train_ratios(strings: DataFrame) -> list[float]:
     for row in strings.select("random", pair.alias("pair")).where(allowed).groupBy("random", "pair").count().collect():
         counts[row["random"]][ord(row["pair"][0]) - FIRST_CODE, ord(row["pair"][1]) - FIRST_CODE] += row["count"]
 
+    codes = range(CODES)
+    before = {k: [sum(c[a, b] for b in codes) for a in codes] for k, c in counts.items()}
+    after = {k: [sum(c[a, b] for a in codes) + 0.5 for b in codes] for k, c in counts.items()}
+
     def log_likelihood(random: bool, a: int, b: int) -> float:
-        return math.log((counts[random][a, b] + 0.5) / (totals[random][a] + 0.5 * CODES))
+        usual = after[random][b] / sum(after[random])
+        return math.log((counts[random][a, b] + PRIOR * usual) / (before[random][a] + PRIOR))
 
-    totals = {k: [sum(c[a, b] for b in range(CODES)) for a in range(CODES)] for k, c in counts.items()}
-    return [log_likelihood(True, a, b) - log_likelihood(False, a, b) for a in range(CODES) for b in range(CODES)]
+    return [log_likelihood(True, a, b) - log_likelihood(False, a, b) for a in codes for b in codes]
 
 
 def mean_ratio(value: Column, ratios: list[float]) -> Column:

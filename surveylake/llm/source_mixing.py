@@ -99,7 +99,9 @@ def fit_rates(scored: DataFrame, weights: Sequence[float], least_rate: float = 0
     weighted by the inverse of the domains' overlap, for which a step of one is
     right. The targets have the shares ``weights`` of all tokens; with a
     ``least_rate`` of one or more, of as many tokens as no domain has to shrink for.
-    Only a few sums per domain reach the driver.
+    Where many rates end at their limit the steps close in slowly, and after
+    ``MAX_STEPS`` a share can still be off by a hundredth. Only a few sums per
+    domain reach the driver.
     """
     n = range(len(weights))
     p = [F.get("posteriors", F.lit(d)) for d in n]
