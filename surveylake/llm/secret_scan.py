@@ -53,6 +53,7 @@ def train_ratios(strings: DataFrame) -> list[float]:
 
     ``strings`` has the columns value and random; rows with a null don't count.
     Where a character is rare, the next one is expected as it occurs after any other.
+    A few words are too little to learn from: random strings then go unnoticed.
     """
     strings = strings.where("length(value) > 1 and random is not null")
     places = F.sequence(F.lit(1), F.length("value") - 1)
