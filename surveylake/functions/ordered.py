@@ -10,10 +10,13 @@ The result is exact: the approximation only decides where buckets split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Values whose running sums one task takes, about.
+VALUES_PER_BUCKET = 100_000
 
 
 def join_same_group(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -28,17 +31,21 @@ def cumulative_sums(
     group_cols: list[str],
     order_col: str,
     sum_cols: list[str],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same group whose
     ``order_col`` is at most this row's.  Aggregate to one row per value first
-    so hot values cost nothing."""
+    so hot values cost nothing. The number of buckets follows the largest group
+    unless ``buckets`` gives it."""
     if not group_cols:
         with_key = df.withColumn("_all", F.lit(0))
         return cumulative_sums(with_key, ["_all"], order_col, sum_cols, buckets).drop("_all")
+    if buckets is None:
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+        buckets = max(2, math.ceil(largest / VALUES_PER_BUCKET))
     probs = [i / buckets for i in range(1, buckets)]
     splits = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(order_col), probs, 10_000).alias("_splits")
+        F.percentile_approx(F.col(order_col), probs, max(10_000, 10 * buckets)).alias("_splits")
     )
     keyed = join_same_group(df, splits, group_cols, "left")
     keyed = keyed.withColumn(

@@ -6,19 +6,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveylake.operators.decode import Field, first_copies, tag_records, typed_fields
+from surveylake.operators.decode import Field
 from surveylake.presets import (
     CONTRIBUTES_CODE,
     DEFAULT_RULE,
     EMPLOYED_CODE,
-    MIN_RECORD_BYTES,
-    SPECIAL_CODES,
     InformalityRule,
 )
 from surveylake.session import join_lookup
 
 
-def informality(df: DataFrame, rule: InformalityRule = DEFAULT_RULE) -> Column:
+def informality(rule: InformalityRule = DEFAULT_RULE) -> Column:
     """1 = informal, 0 = formal, NULL when the position gives no target.
 
     Employers and own-account workers are formal only with a registered
@@ -36,7 +34,7 @@ def informality(df: DataFrame, rule: InformalityRule = DEFAULT_RULE) -> Column:
 
 
 def label_informality(df: DataFrame, rule: InformalityRule = DEFAULT_RULE, target: str = "alvo") -> DataFrame:
-    return df.withColumn(target, informality(df, rule))
+    return df.withColumn(target, informality(rule))
 
 
 def contribution_proxy(column: str = "VD4012", code: int = CONTRIBUTES_CODE) -> Column:
@@ -49,6 +47,11 @@ def filter_employed(df: DataFrame, column: str = "VD4002", code: int = EMPLOYED_
     return df.where(F.col(column) == code)
 
 
+def has_target() -> Column:
+    """Whether a record belongs to Gold: an employed person with a target."""
+    return (F.col("VD4002") == EMPLOYED_CODE) & informality().isNotNull()
+
+
 def derive_region(
     df: DataFrame,
     regions: DataFrame,
@@ -64,19 +67,6 @@ def derive_region(
     return joined.drop("_uf")
 
 
-def silver_frame(
-    lines: DataFrame,
-    fields: list[Field],
-    special_codes: dict[str, tuple[int, ...]] | None = None,
-    min_bytes: int = MIN_RECORD_BYTES,
-) -> DataFrame:
-    """Silver records: blank, short, bad-period lines and later copies dropped,
-    fields typed, special codes NULL, with lineage and the file's period."""
-    special_codes = SPECIAL_CODES if special_codes is None else special_codes
-    tagged = tag_records(lines, fields, min_bytes=min_bytes)
-    return typed_fields(first_copies(tagged, fields), fields, special_codes)
-
-
 def gold_frame(
     silver: DataFrame,
     regions: DataFrame,

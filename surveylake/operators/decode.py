@@ -18,9 +18,6 @@ from surveylake.functions.periods import file_quarter, file_year
 from surveylake.functions.records import field_text, is_blank_record, record_field_text, record_length
 from surveylake.presets import FILE_PREFIX, MIN_RECORD_BYTES, SPECIAL_CODES
 
-# A layout holds at most one variable per byte of the widest record.
-MAX_LAYOUT_ROWS = 4096
-
 # Drop reasons of Bronze lines, in the order they are tested.
 DROP_REASONS = ("blank", "short", "bad_period", "duplicate")
 
@@ -38,14 +35,7 @@ class Field:
 
 def layout_fields(layout: DataFrame) -> list[Field]:
     """The layout's variables in record order."""
-    rows = (
-        layout.select("variable", "start", "width", "type")
-        .orderBy("start", "variable")
-        .limit(MAX_LAYOUT_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LAYOUT_ROWS:
-        raise ValueError(f"layout has more than {MAX_LAYOUT_ROWS} variables")
+    rows = layout.select("variable", "start", "width", "type").orderBy("start", "variable").collect()
     return [Field(r["variable"], int(r["start"]), int(r["width"]), r["type"]) for r in rows]
 
 
@@ -159,6 +149,29 @@ def typed_fields(
     return texts.select(*keep, *cols)
 
 
+def typed_records(
+    tagged: DataFrame,
+    fields: list[Field],
+    special_codes: dict[str, tuple[int, ...]] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """The typed fields of each valid record, one row per group of copies.
+
+    Copies share all their fields, so any copy's value serves. As the fields are
+    aggregates and not grouping keys, a query that uses few of them decodes and
+    shuffles only those. ``where`` selects records before they are grouped.
+    """
+    kept = ("source_file", "line_no", "file_year", "file_quarter")
+    typed = typed_fields(tagged.where(F.col("reason").isNull()), fields, special_codes, keep=(*kept, *KEY_COLUMNS))
+    if where is not None:
+        typed = typed.where(where)
+    shared = ["file_year", "file_quarter", *[f.name for f in fields]]
+    records = typed.groupBy("source_file", *KEY_COLUMNS).agg(
+        F.min("line_no").alias("line_no"), *[F.first(c).alias(c) for c in shared]
+    )
+    return records.select(*kept, *shared[2:])
+
+
 def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 

@@ -27,7 +27,7 @@ from surveylake.sources.archives import (
     file_name,
     period_archives,
 )
-from surveylake.sources.layers import write_layer
+from surveylake.sources.layers import read_layer, write_layer
 from surveylake.sources.listings import resolve_archive_links as resolve_links
 from surveylake.sources.listings import resolve_dictionary_link
 from surveylake.sources.manifests import manifest_json, parse_manifests
@@ -39,6 +39,8 @@ BRONZE = "bronze"
 BRONZE_MANIFESTS = "bronze_manifests"
 LOAD_STATUS = "load_status"
 DOCUMENTATION = "documentation"
+MEMBERS_DDL = "archive STRING, member STRING, bytes BIGINT, sha256 STRING"
+STATUS_DDL = "ano INT, trimestre INT, status STRING, source_file STRING, linhas BIGINT, sha256 STRING"
 
 
 class IngestionFailed(RuntimeError):
@@ -152,7 +154,8 @@ def classify_period_changes(
 
 def refresh_dictionary_archive(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Extract every member of the documentation archive into the documentation
-    table, replacing older copies.  A missing link or archive only warns."""
+    table, replacing older copies, and list them.  Without a link or a readable
+    archive the table stays as it is and no member is listed."""
     lake = workspace(spark, tables_dir, lake_dir)
     listings = read_table(spark, tables_dir, "listings", "url", "html")
     link = resolve_dictionary_link(listings)
@@ -164,17 +167,12 @@ def refresh_dictionary_archive(spark: SparkSession, tables_dir: str, lake_dir: s
         good = members.where(F.col("error").isNull())
         if good.isEmpty():
             log.warning("documentation archive not found or unreadable; dictionary left as it was")
-        else:
-            good.select("archive", "member", "bytes", "sha256", "content").write.mode("overwrite").parquet(
-                f"{lake}/{DOCUMENTATION}"
-            )
+            return spark.createDataFrame([], MEMBERS_DDL)
+        path = f"{lake}/{DOCUMENTATION}"
+        good.select("archive", "member", "bytes", "sha256", "content").write.mode("overwrite").parquet(path)
     finally:
         members.unpersist()
-    path = f"{lake}/{DOCUMENTATION}"
-    try:
-        return spark.read.parquet(path).select("archive", "member", "bytes", "sha256")
-    except Exception:
-        return spark.createDataFrame([], "archive STRING, member STRING, bytes BIGINT, sha256 STRING")
+    return spark.read.parquet(path).select("archive", "member", "bytes", "sha256")
 
 
 def load_resolved(
@@ -185,10 +183,11 @@ def load_resolved(
     years=DEFAULT_YEARS,
     quarters=DEFAULT_QUARTERS,
     prefix: str = FILE_PREFIX,
-) -> list[tuple]:
+    status_table: str = LOAD_STATUS,
+) -> None:
     """Load the given archive rows that their periods resolve to: replace each
     valid period's Bronze text, write its manifest after the data, and upsert
-    the period's status.  Returns the (ano, trimestre, status) loaded."""
+    the period's status in ``status_table``."""
     links = resolve_archive_links(spark, tables_dir, years, quarters, prefix)
     everything = _archives(spark, tables_dir, "path", "modification_time")
     resolved = _resolved_archives(links, everything)
@@ -211,7 +210,8 @@ def load_resolved(
         # An archive is unzipped whole by one task and holds one period, so a
         # task writes at most one file per archive; the raw lines are written
         # where they were unzipped, without a shuffle.
-        write_layer(bronze, f"{lake}/{BRONZE}", sort_within=("line_no",), rebalance=False)
+        replaced = good.select(F.col("ano").alias("file_year"), F.col("trimestre").alias("file_quarter"))
+        write_layer(bronze, f"{lake}/{BRONZE}", replaced, sort_within=("line_no",), rebalance=False)
         manifests = loads.where(F.col("status") != "erro").select(
             F.col("archive_url").alias("source_url"), "source_file", "linhas", "sha256",
             F.current_timestamp().alias("load_timestamp"),
@@ -226,12 +226,10 @@ def load_resolved(
             "ano", "trimestre", "status", "source_file", "linhas", "sha256",
             F.current_timestamp().alias("run_at"), F.col("ano").alias("file_year"), F.col("trimestre").alias("file_quarter"),
         )
-        write_layer(statuses, f"{lake}/{LOAD_STATUS}")
-        done = [(r.ano, r.trimestre, r.status) for r in loads.select("ano", "trimestre", "status").collect()]
+        write_layer(statuses, f"{lake}/{status_table}")
         loads.unpersist()
     finally:
         contents.unpersist()
-    return done
 
 
 def ingest_quarterly_archives(
@@ -265,7 +263,7 @@ def ingest_quarterly_archives(
         refresh_dictionary_archive(spark, tables_dir, lake)
     except Exception as exc:
         log.warning("dictionary refresh failed: %s", exc)
-    stored = spark.read.parquet(f"{lake}/{LOAD_STATUS}")
+    stored = read_layer(spark, f"{lake}/{LOAD_STATUS}")
     grid = period_grid(spark, years, quarters)
     out = stored.join(F.broadcast(grid), ["ano", "trimestre"], "left_semi").select(
         "ano", "trimestre", "status", "source_file", "linhas", "sha256"

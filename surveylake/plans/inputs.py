@@ -10,8 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveylake.operators.curate import gold_frame, gold_columns, silver_columns
-from surveylake.operators.decode import Field, first_copies, layout_fields, tag_records, typed_fields
+from surveylake.operators.curate import gold_columns, gold_frame, has_target, silver_columns
+from surveylake.operators.decode import Field, first_copies, layout_fields, tag_records, typed_records
 from surveylake.presets import MIN_RECORD_BYTES, SPECIAL_CODES
 from surveylake.sources.tables import read_table
 
@@ -39,8 +39,8 @@ class SurveyTables:
     def lines(self) -> DataFrame:
         return self.table("survey_lines", "source_file", "line_no", "line")
 
-    def tagged(self, keep_line: bool = False) -> DataFrame:
-        return tag_records(self.lines(), self.fields, min_bytes=self.min_bytes, keep_line=keep_line)
+    def tagged(self, keep_line: bool = False, lines: DataFrame | None = None) -> DataFrame:
+        return tag_records(self.lines() if lines is None else lines, self.fields, min_bytes=self.min_bytes, keep_line=keep_line)
 
     def first_copies(self) -> DataFrame:
         return first_copies(self.tagged(), self.fields)
@@ -48,14 +48,16 @@ class SurveyTables:
     def silver(self, special_codes: dict[str, tuple[int, ...]] | None = None) -> DataFrame:
         """Silver with the file period columns (file_year, file_quarter)."""
         codes = self.special_codes if special_codes is None else special_codes
-        return typed_fields(self.first_copies(), self.fields, codes)
+        return typed_records(self.tagged(), self.fields, codes)
 
     def regions(self) -> DataFrame:
         return self.table("state_regions", "uf", "region_code", "region_name")
 
     def gold(self) -> DataFrame:
         """Gold with the file period columns."""
-        return gold_frame(self.silver(), self.regions())
+        # Copies are alike, so the rows that Gold drops go before copies are grouped.
+        kept = typed_records(self.tagged(), self.fields, self.special_codes, where=has_target())
+        return gold_frame(kept, self.regions())
 
     def silver_columns(self) -> list[str]:
         return silver_columns(self.fields)

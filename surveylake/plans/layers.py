@@ -1,10 +1,9 @@
 """Layer jobs: Silver and Gold builds, quarantine, lineage-level labels and the
 audits that reconcile the layers.
 
-Layers are written per source period with dynamic partition overwrite, and a
-commit record per period is written after the data (see
-:mod:`surveylake.sources.layers`), so a re-run after a stop anywhere ends with
-the same tables as one clean run.
+Layers are replaced per source period, and a commit per period follows the data
+(see :mod:`surveylake.sources.layers`), so a re-run after a stop anywhere ends
+with the same tables as one clean run.
 """
 
 from __future__ import annotations
@@ -22,15 +21,12 @@ from surveylake.operators.curate import (
     gold_frame,
     label_informality as add_target,
 )
+from surveylake.functions.periods import file_quarter, file_year
 from surveylake.operators.decode import KEY_COLUMNS, count_if, distinct_records, typed_fields
 from surveylake.plans.inputs import SurveyTables
-from surveylake.session import materialize, workspace
-from surveylake.sources.layers import (
-    PERIOD_COLUMNS,
-    commit_periods,
-    read_committed_layer,
-    write_layer,
-)
+from surveylake.presets import FILE_PREFIX
+from surveylake.session import join_lookup, materialize, workspace
+from surveylake.sources.layers import PERIOD_COLUMNS, committed, read_layer, write_layer
 
 SILVER = "silver"
 GOLD = "gold"
@@ -39,8 +35,11 @@ SILVER_DROPS = "silver_drops"
 GOLD_DROPS = "gold_drops"
 
 
-def _periods(df: DataFrame) -> DataFrame:
-    return df.withColumnRenamed("file_year", "ano").withColumnRenamed("file_quarter", "trimestre")
+def _file_periods(lines: DataFrame) -> DataFrame:
+    """The periods that the source files of raw lines stand for."""
+    name = F.col("source_file")
+    files = lines.select("source_file").distinct()
+    return files.select(file_year(name, FILE_PREFIX).alias("file_year"), file_quarter(name, FILE_PREFIX).alias("file_quarter"))
 
 
 def _silver_and_losses(records: DataFrame, survey: SurveyTables) -> tuple[DataFrame, DataFrame]:
@@ -67,32 +66,30 @@ def build_silver_layer(
     spark: SparkSession,
     tables_dir: str,
     lake_dir: str | None = None,
-    periods: list[tuple[int, int]] | None = None,
+    lines: DataFrame | None = None,
+    periods: DataFrame | None = None,
 ) -> DataFrame:
     """Decode, type and deduplicate the raw lines into Silver, written per period.
 
-    Only the periods present in the input (or listed in ``periods``) are
-    replaced; dropped lines are counted per reason and period.  Returns the
-    stored Silver rows.
+    ``lines`` are the raw lines to load (default: all of ``survey_lines``). The
+    periods of their files are replaced, and so are those in ``periods``, which
+    may have no line at all. Dropped lines are counted per reason and period.
+    Returns the stored Silver rows.
     """
     survey = SurveyTables(spark, tables_dir)
     lake = workspace(spark, tables_dir, lake_dir)
-    tagged = survey.tagged()
-    if periods:
-        keep = reduce(lambda a, b: a | b, [(F.col("file_year") == y) & (F.col("file_quarter") == q) for y, q in periods])
-        tagged = tagged.where(keep)
     # One pass over the raw lines feeds the layer, its loss counts and commits.
-    records = distinct_records(tagged, survey.fields).persist(StorageLevel.MEMORY_AND_DISK)
+    records = distinct_records(survey.tagged(lines=lines), survey.fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver, losses = _silver_and_losses(records, survey)
-        write_layer(silver, f"{lake}/{SILVER}", sort_within=("source_file", "line_no"))
-        write_layer(losses, f"{lake}/{SILVER_DROPS}")
-        counts = silver.groupBy(*PERIOD_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
-        commit_periods(spark, f"{lake}/{SILVER}", counts)
+        loaded = records.select(*PERIOD_COLUMNS).distinct()
+        if periods is not None:
+            loaded = loaded.union(periods.select(*PERIOD_COLUMNS))
+        write_layer(losses, f"{lake}/{SILVER_DROPS}", loaded)
+        write_layer(silver, f"{lake}/{SILVER}", loaded, sort_within=("source_file", "line_no"))
     finally:
         records.unpersist()
-    stored = read_committed_layer(spark, f"{lake}/{SILVER}")
-    return stored.select(*survey.silver_columns())
+    return read_layer(spark, f"{lake}/{SILVER}").select(*survey.silver_columns())
 
 
 def build_gold_layer(
@@ -100,22 +97,33 @@ def build_gold_layer(
     tables_dir: str,
     lake_dir: str | None = None,
     silver: DataFrame | None = None,
+    periods: DataFrame | None = None,
 ) -> DataFrame:
     """Curate Silver into Gold (employed, with region and target), written per
-    period with the rows dropped as not employed or without target counted."""
+    period with the rows dropped as not employed or without target counted.
+
+    ``silver`` holds the rows to curate and ``periods`` the periods to replace.
+    By default these are all of ``survey_lines`` and its periods.
+    """
     survey = SurveyTables(spark, tables_dir)
     lake = workspace(spark, tables_dir, lake_dir)
+    if silver is None:
+        periods = _file_periods(survey.lines())
     source = (survey.silver() if silver is None else silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gold = gold_frame(source, survey.regions())
-        write_layer(gold.select(*survey.gold_columns(), *PERIOD_COLUMNS), f"{lake}/{GOLD}", sort_within=("source_file", "line_no"))
-        write_layer(_gold_losses(source), f"{lake}/{GOLD_DROPS}")
-        stored = spark.read.parquet(f"{lake}/{GOLD}")
-        counts = stored.groupBy(*PERIOD_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
-        commit_periods(spark, f"{lake}/{GOLD}", counts)
+        rows = gold.select(*survey.gold_columns(), *PERIOD_COLUMNS)
+        write_layer(_gold_losses(source), f"{lake}/{GOLD_DROPS}", periods)
+        write_layer(rows, f"{lake}/{GOLD}", periods, sort_within=("source_file", "line_no"))
     finally:
         source.unpersist()
-    return read_committed_layer(spark, f"{lake}/{GOLD}").select(*survey.gold_columns())
+    return read_layer(spark, f"{lake}/{GOLD}").select(*survey.gold_columns())
+
+
+def gold_from_stored_silver(spark: SparkSession, tables_dir: str, lake: str) -> DataFrame:
+    """Rebuild Gold from all periods of the stored Silver."""
+    silver = f"{lake}/{SILVER}"
+    return build_gold_layer(spark, tables_dir, lake, read_layer(spark, silver), committed(spark, silver))
 
 
 def quarantine_frame(survey: SurveyTables) -> DataFrame:
@@ -123,14 +131,15 @@ def quarantine_frame(survey: SurveyTables) -> DataFrame:
     tagged = survey.tagged(keep_line=True)
     dropped = tagged.where(F.col("reason").isNotNull())
     valid = tagged.where(F.col("reason").isNull())
-    groups = (
+    # Repeated records are found by their hashes. While they are few, their list
+    # is broadcast, and no valid line is shuffled.
+    groups = materialize(
         valid.groupBy("source_file", *KEY_COLUMNS)
         .agg(F.min("line_no").alias("_first"), F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    # Repeated records are few; AQE broadcasts this side when it is small.
     copies = (
-        valid.join(groups, ["source_file", *KEY_COLUMNS])
+        join_lookup(valid, groups, ["source_file", *KEY_COLUMNS], "inner")
         .where(F.col("line_no") != F.col("_first"))
         .withColumn("reason", F.lit("duplicate"))
     )
@@ -143,8 +152,9 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, lake_dir: str |
     (replacing each period's earlier quarantine) and return it."""
     survey = SurveyTables(spark, tables_dir)
     lake = workspace(spark, tables_dir, lake_dir)
-    write_layer(quarantine_frame(survey), f"{lake}/{QUARANTINE}", sort_within=("source_file", "line_no"))
-    return spark.read.parquet(f"{lake}/{QUARANTINE}").select("source_file", "line_no", "reason", "line")
+    loaded = _file_periods(survey.lines())
+    write_layer(quarantine_frame(survey), f"{lake}/{QUARANTINE}", loaded, sort_within=("source_file", "line_no"))
+    return read_layer(spark, f"{lake}/{QUARANTINE}").select("source_file", "line_no", "reason", "line")
 
 
 def label_informality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,18 +191,10 @@ def union_periods(frames: list[DataFrame], column_order: list[str] | None = None
 
 def union_periods_across_layouts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Consolidate the stored per-period Silver partitions into one table."""
-    survey = SurveyTables(spark, tables_dir)
     lake = workspace(spark, tables_dir, lake_dir)
-    build_silver_layer(spark, tables_dir, lake_dir)
-    layer = f"{lake}/{SILVER}"
-    periods = [tuple(r) for r in spark.read.parquet(f"{layer}/_commits").select(*PERIOD_COLUMNS).distinct().collect()]
-    frames = []
-    for y, q in sorted(periods, key=lambda p: (p[0] is None, p)):
-        part = spark.read.parquet(layer).where(
-            F.col("file_year").eqNullSafe(y) & F.col("file_quarter").eqNullSafe(q)
-        )
-        frames.append(part.drop(*PERIOD_COLUMNS))
-    return union_periods(frames, survey.silver_columns())
+    build_silver_layer(spark, tables_dir, lake)
+    stored = read_layer(spark, f"{lake}/{SILVER}").drop(*PERIOD_COLUMNS)
+    return union_periods([stored], SurveyTables(spark, tables_dir).silver_columns())
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +265,7 @@ def duplicate_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_period_counts(spark: SparkSession, lake: str, layer: str) -> DataFrame:
-    stored = read_committed_layer(spark, f"{lake}/{layer}")
+    stored = read_layer(spark, f"{lake}/{layer}")
     return stored.groupBy(*PERIOD_COLUMNS).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file", "line_no").alias("_distinct")
     ).select(
@@ -277,6 +279,5 @@ def resume_interrupted_refresh(spark: SparkSession, tables_dir: str, lake_dir: s
     stopped) run left, and report the committed rows per layer and period."""
     lake = workspace(spark, tables_dir, lake_dir)
     build_silver_layer(spark, tables_dir, lake)
-    stored_silver = read_committed_layer(spark, f"{lake}/{SILVER}")
-    build_gold_layer(spark, tables_dir, lake, silver=stored_silver)
+    gold_from_stored_silver(spark, tables_dir, lake)
     return layer_period_counts(spark, lake, SILVER).unionByName(layer_period_counts(spark, lake, GOLD))

@@ -18,7 +18,7 @@ from surveylake.operators import evaluation, explain, ml
 from surveylake.plans.inputs import SurveyTables
 from surveylake.presets import DEFAULT_FEATURES, TARGET, FeatureSpec
 from surveylake.session import materialize, workspace
-from surveylake.sources.layers import write_layer
+from surveylake.sources.layers import path_exists, read_layer, write_layer
 
 MODELS = "models"
 BASELINE = "baseline"
@@ -81,13 +81,19 @@ def _empty(spark, ddl):
 
 
 def train_baseline_model(
-    spark: SparkSession, tables_dir: str, lake_dir: str | None = None, spec: FeatureSpec = DEFAULT_FEATURES
+    spark: SparkSession,
+    tables_dir: str,
+    lake_dir: str | None = None,
+    spec: FeatureSpec = DEFAULT_FEATURES,
+    gold: DataFrame | None = None,
 ) -> DataFrame:
     """Fit the baseline logistic regression, report hold-out accuracy and save
-    the fitted pipeline (replacing an older one)."""
+    the fitted pipeline (replacing an older one). ``gold`` is a stored Gold layer;
+    without it, Gold is derived from the raw lines."""
     ddl = "model STRING, n_train BIGINT, n_test BIGINT, accuracy DOUBLE"
     ml.check_features(spec)
-    gold = _gold(spark, tables_dir)
+    if gold is None:
+        gold = _gold(spark, tables_dir)
     if not trainable(gold):
         return _empty(spark, ddl)
     lake = workspace(spark, tables_dir, lake_dir)
@@ -204,10 +210,13 @@ def score_new_quarter(
     spark: SparkSession, tables_dir: str, lake_dir: str | None = None, period: tuple[int, int] | None = None
 ) -> DataFrame:
     """Score one period of Gold (default the latest) with the saved baseline
-    model and store the scores, replacing earlier scores of that period."""
+    model and store the scores, replacing earlier scores of that period.
+
+    The model is trained first only if none was saved yet."""
     lake = workspace(spark, tables_dir, lake_dir)
     path = f"{lake}/{MODELS}/{BASELINE}"
-    train_baseline_model(spark, tables_dir, lake)
+    if not path_exists(spark, f"{path}/metadata"):
+        train_baseline_model(spark, tables_dir, lake)
     model = PipelineModel.load(path)
     gold = _gold(spark, tables_dir)
     if period is None:
@@ -220,7 +229,7 @@ def score_new_quarter(
         "file_year", "file_quarter",
     )
     write_layer(scored, f"{lake}/scores")
-    stored = spark.read.parquet(f"{lake}/scores")
+    stored = read_layer(spark, f"{lake}/scores")
     return stored.where((F.col("file_year") == period[0]) & (F.col("file_quarter") == period[1])).drop(
         "file_year", "file_quarter"
     )

@@ -11,9 +11,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.operators.describe import describe_all
 from surveylake.plans import ingestion, layers, modelling
+from surveylake.plans.releases import current_lines
 from surveylake.session import workspace
-from surveylake.sources.layers import read_committed_layer
+from surveylake.sources.layers import read_layer
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +28,13 @@ RUN_LOG_DDL = (
 def refresh_all_layers(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run every stage in order and return this run's stage log.
 
-    A failed stage is logged with ok = false and stops the run, as the
-    platform's scheduler does; ingestion errors for single periods do not
-    fail the stage (their statuses are reported instead).
+    A failed stage is logged with ok = false and stops the run. Periods whose
+    archive can't be loaded mark the ingestion as failed too, but keep their older
+    data, so the run goes on. Silver takes the periods loaded from archives from
+    Bronze and the others from ``survey_lines``; all later stages read the stored
+    layers. These lie in ``lake_dir``, by default apart from those of other jobs.
     """
-    lake = workspace(spark, tables_dir, lake_dir)
+    lake = lake_dir or f"{workspace(spark, tables_dir)}/batch"
     run_id = int(time.time() * 1000)
     entries = []
 
@@ -46,20 +50,26 @@ def refresh_all_layers(spark: SparkSession, tables_dir: str, lake_dir: str | Non
         entries.append((run_id, name, started, ended, rows_in, rows_out, ok))
         return ok, rows_out
 
-    ok, n_bronze = stage("ingestion", None, lambda: ingestion.ingest_quarterly_archives(spark, tables_dir, lake).count())
+    def ingest():
+        statuses = ingestion.ingest_quarterly_archives(spark, tables_dir, lake)
+        tried, failed = statuses.agg(F.count("*"), F.count_if(F.col("status") == "erro")).first()
+        return tried, failed
+
+    ok, outcome = stage("ingestion", None, ingest)
     if ok:
-        lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/survey_lines.parquet").count()
-        ok, n_silver = stage("preprocessing", lines, lambda: layers.build_silver_layer(spark, tables_dir, lake).count())
+        tried, failed = outcome
+        entries[-1] = (*entries[-1][:5], tried - failed, failed == 0)
+        lines = current_lines(spark, tables_dir, lake)
+        ok, n_silver = stage(
+            "preprocessing", lines.count(), lambda: layers.build_silver_layer(spark, tables_dir, lake, lines).count()
+        )
     if ok:
-        silver = read_committed_layer(spark, f"{lake}/{layers.SILVER}")
         ok, n_gold = stage(
-            "transformation", n_silver, lambda: layers.build_gold_layer(spark, tables_dir, lake, silver=silver).count()
+            "transformation", n_silver, lambda: layers.gold_from_stored_silver(spark, tables_dir, lake).count()
         )
     if ok:
         def describe():
-            gold = read_committed_layer(spark, f"{lake}/{layers.GOLD}")
-            from surveylake.operators.describe import describe_all
-
+            gold = read_layer(spark, f"{lake}/{layers.GOLD}")
             summary = describe_all(gold.drop("file_year", "file_quarter"))
             summary.write.mode("overwrite").parquet(f"{lake}/gold_summary")
             return n_gold
@@ -67,7 +77,8 @@ def refresh_all_layers(spark: SparkSession, tables_dir: str, lake_dir: str | Non
         ok, _ = stage("analysis", n_gold, describe)
     if ok:
         def model():
-            result = modelling.train_baseline_model(spark, tables_dir, lake).first()
+            gold = read_layer(spark, f"{lake}/{layers.GOLD}")
+            result = modelling.train_baseline_model(spark, tables_dir, lake, gold=gold).first()
             return result["n_train"] + result["n_test"] if result else 0
 
         stage("modelling", n_gold, model)

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveylake.plans.ingestion import LOAD_STATUS, load_resolved
+from surveylake.plans.ingestion import STATUS_DDL, load_resolved
 from surveylake.presets import DEFAULT_QUARTERS, DEFAULT_YEARS, FILE_PREFIX
 from surveylake.session import workspace
+from surveylake.sources.layers import read_layer
 from surveylake.sources.tables import stream_path
 
+LANDING_STATUS = "landing_status"
 ARCHIVES_DDL = "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -40,7 +42,8 @@ def watch_landing_archives(
     def load(batch: DataFrame, batch_id: int) -> None:
         # Within a batch, archives apply in landing order: the latest copy of
         # a name is the one a period resolves to.
-        load_resolved(spark, tables_dir, lake, batch.select("path", "modification_time", "content"), years, quarters, prefix)
+        landed = batch.select("path", "modification_time", "content")
+        load_resolved(spark, tables_dir, lake, landed, years, quarters, prefix, LANDING_STATUS)
 
     query = (
         archive_stream(spark, tables_dir)
@@ -50,8 +53,5 @@ def watch_landing_archives(
         .start()
     )
     query.awaitTermination()
-    try:
-        stored = spark.read.parquet(f"{lake}/{LOAD_STATUS}")
-    except Exception:
-        return spark.createDataFrame([], "ano INT, trimestre INT, status STRING, source_file STRING, linhas BIGINT, sha256 STRING")
+    stored = read_layer(spark, f"{lake}/{LANDING_STATUS}", STATUS_DDL)
     return stored.select("ano", "trimestre", "status", "source_file", "linhas", "sha256")

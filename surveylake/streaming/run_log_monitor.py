@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators.runlog import duration_seconds
 from surveylake.session import workspace
+from surveylake.sources.layers import path_exists
 from surveylake.sources.tables import stream_path
 
 RUN_LOG_DDL = (
@@ -60,7 +61,6 @@ def monitor_run_log_stream(spark: SparkSession, tables_dir: str, lake_dir: str |
         .start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except Exception:
+    if not path_exists(spark, out):
         return spark.createDataFrame([], "day DATE, stage STRING, runs BIGINT, failures BIGINT, mean_duration_s DOUBLE")
+    return spark.read.parquet(out)

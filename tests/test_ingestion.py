@@ -7,6 +7,7 @@ import zipfile
 import pandas as pd
 
 from surveylake.plans import ingestion
+from surveylake.sources.layers import read_layer
 from surveylake.streaming.landing_watch import watch_landing_archives
 
 
@@ -57,7 +58,7 @@ def test_statuses_and_idempotent_load(spark, data_root, lake):
     first = {(r.ano, r.trimestre): r for r in ingestion.ingest_quarterly_archives(spark, tables, lake).collect()}
     assert len(first) == 12
     assert {r.status for r in first.values()} == {"baixado", "sem_mudanca", "substituido", "erro"}
-    bronze = spark.read.parquet(f"{lake}/bronze")
+    bronze = read_layer(spark, f"{lake}/bronze")
     bronze_rows = bronze.count()
     counts = {(r.file_year, r.file_quarter): r["count"] for r in bronze.groupBy("file_year", "file_quarter").count().collect()}
     for key, r in first.items():
@@ -68,7 +69,7 @@ def test_statuses_and_idempotent_load(spark, data_root, lake):
     again = {(r.ano, r.trimestre): tuple(r) for r in ingestion.ingest_quarterly_archives(spark, tables, lake).collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
     # The rerun rewrites each loaded period, so the table is listed afresh.
-    assert spark.read.parquet(f"{lake}/bronze").count() == bronze_rows
+    assert read_layer(spark, f"{lake}/bronze").count() == bronze_rows
     manifests = spark.read.json(f"{lake}/bronze_manifests")
     assert manifests.count() == sum(1 for r in first.values() if r.status != "erro")
 
