@@ -215,10 +215,12 @@ def score_new_quarter(
     The model is trained first only if none was saved yet."""
     lake = workspace(spark, tables_dir, lake_dir)
     path = f"{lake}/{MODELS}/{BASELINE}"
+    gold = _gold(spark, tables_dir)
+    if not trainable(gold):
+        return _empty(spark, "source_file STRING, line_no BIGINT, score DOUBLE, prediction INT, V2007 INT, V2010 INT")
     if not path_exists(spark, f"{path}/metadata"):
-        train_baseline_model(spark, tables_dir, lake)
+        train_baseline_model(spark, tables_dir, lake, gold=gold)
     model = PipelineModel.load(path)
-    gold = _gold(spark, tables_dir)
     if period is None:
         latest = gold.agg(F.max(F.struct("file_year", "file_quarter")).alias("p")).first()["p"]
         period = (latest["file_year"], latest["file_quarter"])
