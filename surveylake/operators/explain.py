@@ -9,8 +9,8 @@ attributions is a projection, not a Python loop.
 Tree models: Shapley values by permutation sampling (Štrumbelj and Kononenko,
 2014) against a reference record (training mode of each code, mean of each
 number).  Every record, permutation and step becomes one row, the model scores
-them all in one distributed pass, and a window of 17 rows per (record,
-permutation) turns scores into marginal contributions.
+them all in one distributed pass, and each score counts for the variable that
+was switched last and against the one that is switched next.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylake.operators.ml import KEY, NULL_CATEGORY, category_text, positive_probability
-from surveylake.presets import DEFAULT_FEATURES, FeatureSpec
+from surveylake.presets import DEFAULT_FEATURES, PROTECTED, FeatureSpec
 
 
 def _map(pairs: dict) -> Column:
@@ -44,10 +44,10 @@ def linear_terms(encoder: PipelineModel, lr_model, train: DataFrame, spec: Featu
     for b, (var, cat) in zip(beta, feature_slots(train)):
         if cat is None:
             nums[var] = (float(b), float(surrogate[f"{var}__num"]))
-        elif cat != "__unknown":
+        else:
             cats[var][cat] = float(b)
     # Training shares of each category give the mean of β over training rows.
-    pairs = ", ".join(f"'{c}', {_cat_sql(c, list(cats[c]))}" for c in spec.categorical)
+    pairs = ", ".join(f"'{c}', COALESCE(CAST(`{c}` AS STRING), '{NULL_CATEGORY}')" for c in spec.categorical)
     shares = train.selectExpr(f"stack({len(spec.categorical)}, {pairs}) AS (variable, category)").groupBy(
         "variable", "category"
     ).count().collect()
@@ -60,18 +60,12 @@ def linear_terms(encoder: PipelineModel, lr_model, train: DataFrame, spec: Featu
     return cats, base, nums
 
 
-def _cat_sql(c: str, labels: list[str]) -> str:
-    known = ", ".join("'" + v.replace("'", "\\'") + "'" for v in labels) or "NULL"
-    return f"CASE WHEN CAST(`{c}` AS STRING) IN ({known}) THEN CAST(`{c}` AS STRING) ELSE '{NULL_CATEGORY}' END"
-
-
 def linear_attributions(df: DataFrame, terms, spec: FeatureSpec = DEFAULT_FEATURES, keep=KEY) -> DataFrame:
     """One row per record and variable: phi = Σ β_j (x_j − mean x_j)."""
     cats, base, nums = terms
     cols = []
     for c in spec.categorical:
-        mapped = F.expr(_cat_sql(c, list(cats[c])))
-        beta = F.coalesce(F.element_at(_map(cats[c]), mapped), F.lit(0.0))
+        beta = F.coalesce(F.element_at(_map(cats[c]), category_text(c)), F.lit(0.0))
         cols.append(F.struct(F.lit(c).alias("variable"), (beta - F.lit(base[c])).alias("phi")))
     for n, (b, mean) in nums.items():
         x = F.coalesce(F.col(n).cast("double"), F.lit(mean))
@@ -99,12 +93,13 @@ def shapley_by_permutation(
     """Per record and variable, the mean marginal change in the predicted
     probability of class 1 when the variable switches from the reference to the
     record's value, over ``permutations`` orders drawn from a hash of the key.
+    ``keep`` are the columns to return, the key among them.
 
     Per record the attributions add up to f(record) − f(reference) exactly.
     """
     variables = list(spec.variables)
     nv = len(variables)
-    key = F.concat_ws(":", *[F.col(k).cast("string") for k in keep])
+    key = F.concat_ws(":", *[F.col(k).cast("string") for k in KEY])
     base = df.select(*keep, *[F.col(v) for v in variables]).withColumn("_key", key)
     perms = base.withColumn("_m", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))))
     order = F.array(*[F.struct(F.xxhash64(F.col("_key"), F.col("_m"), F.lit(i), F.lit(seed)).alias("h"), F.lit(i).alias("i")) for i in range(nv)])
@@ -122,11 +117,17 @@ def shapley_by_permutation(
             mixed.append(F.when(on, F.col(v).cast("double")).otherwise(F.lit(float(reference[v]))).alias(v))
     rows = steps.select(*keep, "_m", "_t", "_perm", *mixed)
     scored = model.transform(rows).select(*keep, "_m", "_t", "_perm", positive_probability().alias("_f"))
-    w = Window.partitionBy(*keep, "_m").orderBy("_t")
-    deltas = scored.withColumn("_d", F.col("_f") - F.lag("_f").over(w)).where(F.col("_t") > 0)
     names = F.array(*[F.lit(v) for v in variables])
-    added = deltas.withColumn("variable", F.element_at(names, F.element_at(F.col("_perm"), F.col("_t")) + 1))
-    return added.groupBy(*keep, "variable").agg(F.avg("_d").alias("phi"))
+
+    def signed(step: Column, value: Column) -> Column:
+        # NULL before the first and after the last step.
+        return F.struct(F.get(names, F.get(F.col("_perm"), step)).alias("variable"), value.alias("value"))
+
+    # All steps of a record come from one task, so its sums are formed before the shuffle.
+    parts = F.explode(F.array(signed(F.col("_t") - 1, F.col("_f")), signed(F.col("_t"), -F.col("_f"))))
+    added = scored.select(*keep, parts.alias("part")).where("part.variable IS NOT NULL")
+    total = F.sum("part.value") / permutations
+    return added.groupBy(*keep, F.col("part.variable").alias("variable")).agg(total.alias("phi"))
 
 
 def importance(attributions: DataFrame) -> DataFrame:
@@ -134,11 +135,16 @@ def importance(attributions: DataFrame) -> DataFrame:
     return attributions.groupBy("variable").agg(F.avg(F.abs("phi")).alias("importance"))
 
 
-def attributions_by_group(attributions: DataFrame, groups: DataFrame, attributes=("V2007", "V2010"), keys=KEY) -> DataFrame:
-    """Mean attribution and mean absolute attribution per protected group."""
-    joined = attributions.join(groups.select(*keys, *attributes), list(keys))
-    pairs = ", ".join(f"'{a}', `{a}`" for a in attributes)
-    long = joined.selectExpr("variable", "phi", f"stack({len(attributes)}, {pairs}) AS (attribute, grp)")
+def with_protected(records: DataFrame, attributes=PROTECTED) -> DataFrame:
+    """Adds the protected attributes as one struct, for attributions to keep."""
+    return records.withColumn("protected", F.struct(*attributes))
+
+
+def attributions_by_group(attributions: DataFrame, attributes=PROTECTED) -> DataFrame:
+    """Mean attribution and mean absolute attribution per protected group, from
+    attributions that kept the column ``protected``."""
+    pairs = ", ".join(f"'{a}', protected.`{a}`" for a in attributes)
+    long = attributions.selectExpr("variable", "phi", f"stack({len(attributes)}, {pairs}) AS (attribute, grp)")
     return long.groupBy("attribute", "grp", "variable").agg(
         F.count(F.lit(1)).alias("n"), F.avg("phi").alias("mean_phi"), F.avg(F.abs("phi")).alias("mean_abs_phi")
     ).withColumn("grp", F.col("grp").cast("int"))

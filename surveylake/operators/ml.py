@@ -2,10 +2,10 @@
 logistic regression and tree ensembles.
 
 The encoder is an MLlib pipeline fitted on training rows only, so it is saved
-and reloaded with the model: a SQL stage maps categories unseen in training to
-the NULL category, a string indexer and a one-hot encoder (one indicator per
-training category) encode codes, and an imputer fills missing numbers with the
-training mean.
+and reloaded with the model: a SQL stage makes NULL a category of its own, a
+string indexer and a one-hot encoder (one indicator per training category, none
+for a category unseen in training) encode codes, and an imputer fills missing
+numbers with the training mean.
 """
 
 from __future__ import annotations
@@ -52,23 +52,8 @@ def category_text(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(NULL_CATEGORY))
 
 
-def training_categories(train: DataFrame, spec: FeatureSpec) -> dict[str, list[str]]:
-    """Categories seen in training per categorical feature (code lists, small)."""
-    row = train.agg(*[F.array_sort(F.collect_set(category_text(c))).alias(c) for c in spec.categorical]).first()
-    return {c: list(row[c]) for c in spec.categorical}
-
-
-def _quote(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def encoder_stages(categories: dict[str, list[str]], spec: FeatureSpec) -> list:
-    cases = []
-    for c, labels in categories.items():
-        known = ", ".join(_quote(v) for v in labels) or "NULL"
-        cases.append(
-            f"CASE WHEN CAST(`{c}` AS STRING) IN ({known}) THEN CAST(`{c}` AS STRING) ELSE '{NULL_CATEGORY}' END AS `{c}__cat`"
-        )
+def encoder_stages(spec: FeatureSpec) -> list:
+    cases = [f"COALESCE(CAST(`{c}` AS STRING), '{NULL_CATEGORY}') AS `{c}__cat`" for c in spec.categorical]
     nums = [f"CAST(`{n}` AS DOUBLE) AS `{n}__num`" for n in spec.numeric]
     sql = SQLTransformer(statement=f"SELECT *, {', '.join(cases + nums)} FROM __THIS__")
     cat_in = [f"{c}__cat" for c in spec.categorical]
@@ -76,9 +61,10 @@ def encoder_stages(categories: dict[str, list[str]], spec: FeatureSpec) -> list:
         inputCols=cat_in, outputCols=[f"{c}__idx" for c in spec.categorical],
         handleInvalid="keep", stringOrderType="alphabetAsc",
     )
+    # The last index stands for categories unseen in training; without it they set no indicator.
     ohe = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in spec.categorical], outputCols=[f"{c}__vec" for c in spec.categorical],
-        dropLast=False, handleInvalid="error",
+        dropLast=True, handleInvalid="error",
     )
     imp = Imputer(inputCols=[f"{n}__num" for n in spec.numeric], outputCols=[f"{n}__imp" for n in spec.numeric], strategy="mean")
     asm = VectorAssembler(
@@ -90,13 +76,12 @@ def encoder_stages(categories: dict[str, list[str]], spec: FeatureSpec) -> list:
 def fit_encoder(train: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> PipelineModel:
     """Fit the feature encoder on training rows only."""
     check_features(spec)
-    return Pipeline(stages=encoder_stages(training_categories(train, spec), spec)).fit(train)
+    return Pipeline(stages=encoder_stages(spec)).fit(train)
 
 
 def feature_slots(encoded: DataFrame, column: str = "features") -> list[tuple[str, str | None]]:
     """(variable, category) of each slot of the assembled vector, read from its
-    ML attribute metadata; numbers have category None and the slot kept for
-    unseen indexes has category ``"__unknown"``."""
+    ML attribute metadata; numbers have category None."""
     attrs = encoded.schema[column].metadata["ml_attr"]["attrs"]
     slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
     out = []
@@ -109,18 +94,9 @@ def feature_slots(encoded: DataFrame, column: str = "features") -> list[tuple[st
     return out
 
 
-def term_names(encoded: DataFrame) -> list[str | None]:
-    """'<variable>=<category>' per indicator, the variable name per number, None
-    for the slot reserved for categories unseen in training."""
-    names = []
-    for var, cat in feature_slots(encoded):
-        if cat is None:
-            names.append(var)
-        elif cat == "__unknown":
-            names.append(None)
-        else:
-            names.append(f"{var}={cat}")
-    return names
+def term_names(encoded: DataFrame) -> list[str]:
+    """'<variable>=<category>' per indicator and the variable name per number."""
+    return [var if cat is None else f"{var}={cat}" for var, cat in feature_slots(encoded)]
 
 
 @dataclass
@@ -138,13 +114,20 @@ class TrainingSet:
         self.test.unpersist()
 
 
-def prepare(gold: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, target: str = TARGET, partitions: int | None = None) -> TrainingSet:
-    """Split Gold by hash, fit the encoder on the training rows and cache both
-    encoded sets.  Rows are hash-partitioned and sorted by key first, so fitted
+def prepare(
+    gold: DataFrame,
+    spec: FeatureSpec = DEFAULT_FEATURES,
+    target: str = TARGET,
+    partitions: int | None = None,
+    test: Column | None = None,
+) -> TrainingSet:
+    """Split Gold by hash, or into the rows where ``test`` holds and the others,
+    fit the encoder on the training rows and cache both encoded sets.  Rows are hash-partitioned and sorted by key first, so fitted
     models do not depend on how the input happened to be partitioned."""
     check_features(spec)
     cols = [*KEY, target, *spec.variables, "V2007", "V2010"]
-    split = assign_split(gold.select(*dict.fromkeys(cols)))
+    split = assign_split(gold) if test is None else gold.withColumn("split", F.when(test, "test").otherwise("train"))
+    split = split.select(*dict.fromkeys(cols), "split")
     if partitions is None:
         # Sized by rows alone, so that a model doesn't depend on the cluster.
         partitions = max(1, -(-split.count() // ROWS_PER_PARTITION))

@@ -8,12 +8,14 @@ back, so the returned frames never depend on a cache the job has released.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.functions.numbers import safe_ratio
 from surveylake.operators import evaluation, explain, ml
 from surveylake.plans.inputs import SurveyTables
 from surveylake.presets import DEFAULT_FEATURES, TARGET, FeatureSpec
@@ -118,7 +120,7 @@ def fit_logistic_regression(spark: SparkSession, tables_dir: str, spec: FeatureS
         lr = _fit_logistic(ts)
         names = ml.term_names(ts.train)
         beta = lr.coefficients.toArray()
-        rows = [("(intercept)", float(lr.intercept))] + [(n, float(b)) for n, b in zip(names, beta) if n is not None]
+        rows = [("(intercept)", float(lr.intercept))] + [(n, float(b)) for n, b in zip(names, beta)]
     finally:
         ts.release()
     return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE")
@@ -188,6 +190,37 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str, lake_dir: str
     return _store(spark.createDataFrame(rows, COMPARE_DDL), f"{lake}/model_comparison")
 
 
+def backtest_model_by_quarter(
+    spark: SparkSession, tables_dir: str, spec: FeatureSpec = DEFAULT_FEATURES, parallelism: int = 4
+) -> DataFrame:
+    """For each quarter but the first, how well the baseline model trained on all
+    earlier quarters predicts it.
+
+    Accuracy and AUC are NULL where the earlier quarters hold one class only.
+    ``parallelism`` models are fitted at a time.
+    """
+    number = F.col("file_year") * 4 + F.col("file_quarter")
+    gold = _gold(spark, tables_dir).where(number.isNotNull())
+    quarters = sorted(map(tuple, gold.select("file_year", "file_quarter").distinct().collect()))
+
+    def tested(period: tuple[int, int]) -> tuple:
+        now = period[0] * 4 + period[1]
+        ts = ml.prepare(gold.where(number <= now), spec, test=number == now)
+        try:
+            found = {}
+            if ts.train.select("label").distinct().count() > 1:
+                found = _metrics(ml.score(_fit_logistic(ts), ts.test, "baseline"))["baseline"]
+        finally:
+            ts.release()
+        return *period, ts.n_train, ts.n_test, found.get("accuracy"), found.get("auc")
+
+    with ThreadPool(parallelism) as pool:
+        rows = pool.map(inheritable_thread_target(spark)(tested), quarters[1:])
+    return spark.createDataFrame(
+        rows, "ano INT, trimestre INT, n_train BIGINT, n_test BIGINT, accuracy DOUBLE, auc DOUBLE"
+    )
+
+
 def save_and_reload_model(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Save the baseline pipeline, load it back and score the test rows with both."""
     lake = workspace(spark, tables_dir, lake_dir)
@@ -237,35 +270,33 @@ def score_new_quarter(
     )
 
 
-def _linear_attributions(spark, tables_dir, lake) -> DataFrame:
+def _from_linear_attributions(spark, tables_dir, path, summarize) -> DataFrame:
+    """What ``summarize`` makes of the logistic model's attributions, stored at ``path``."""
     ts = ml.prepare(_gold(spark, tables_dir))
     try:
-        lr = _fit_logistic(ts)
-        terms = explain.linear_terms(ts.encoder, lr, ts.train)
-        phi = explain.linear_attributions(ts.test, terms)
-        out = _store(phi.join(ts.test.select(*ml.KEY, "V2007", "V2010"), list(ml.KEY)), f"{lake}/linear_attributions")
+        terms = explain.linear_terms(ts.encoder, _fit_logistic(ts), ts.train)
+        phi = explain.linear_attributions(explain.with_protected(ts.test), terms, keep=(*ml.KEY, "protected"))
+        return _store(summarize(phi), path)
     finally:
         ts.release()
-    return out
 
 
 def linear_attributions(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per test record and variable, the logistic model's additive log-odds attribution."""
-    lake = workspace(spark, tables_dir, lake_dir)
-    return _linear_attributions(spark, tables_dir, lake).select("source_file", "line_no", "variable", "phi")
+    path = f"{workspace(spark, tables_dir, lake_dir)}/linear_attributions"
+    return _from_linear_attributions(spark, tables_dir, path, lambda phi: phi.drop("protected"))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Mean absolute linear attribution of each of the 16 variables."""
-    lake = workspace(spark, tables_dir, lake_dir)
-    return explain.importance(_linear_attributions(spark, tables_dir, lake))
+    path = f"{workspace(spark, tables_dir, lake_dir)}/feature_importance"
+    return _from_linear_attributions(spark, tables_dir, path, explain.importance)
 
 
 def attributions_by_group(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Average attribution of each variable by sex and by race."""
-    lake = workspace(spark, tables_dir, lake_dir)
-    phi = _linear_attributions(spark, tables_dir, lake)
-    return explain.attributions_by_group(phi.select(*ml.KEY, "variable", "phi"), phi.select(*ml.KEY, "V2007", "V2010").distinct())
+    path = f"{workspace(spark, tables_dir, lake_dir)}/attributions_by_group"
+    return _from_linear_attributions(spark, tables_dir, path, explain.attributions_by_group)
 
 
 def rank_factors(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -302,18 +333,20 @@ def explain_chosen_model(spark: SparkSession, tables_dir: str, lake_dir: str | N
         models = _fit_all(ts)
         rows = _comparison(ts, models)
         best = next(r[0] for r in rows if r[-1])
+        keep = (*ml.KEY, "protected")
+        test = explain.with_protected(ts.test).select(*keep, *DEFAULT_FEATURES.variables)
         if best == "logistic_regression":
             terms = explain.linear_terms(ts.encoder, models[best], ts.train)
-            phi = explain.linear_attributions(ts.test, terms)
+            phi = explain.linear_attributions(test, terms, keep=keep)
         else:
-            test = ts.test.select(*ml.KEY, *DEFAULT_FEATURES.variables)
-            phi = explain.shapley_by_permutation(_pipeline(ts.encoder, models[best]), test, explain.reference_record(ts.train))
+            model, reference = _pipeline(ts.encoder, models[best]), explain.reference_record(ts.train)
+            phi = explain.shapley_by_permutation(model, test, reference, keep=keep)
         phi = materialize(phi)
         imp = explain.importance(phi).select(
             F.lit("importance").alias("kind"), F.lit(None).cast("string").alias("attribute"), F.lit(None).cast("int").alias("grp"),
             "variable", F.lit(None).cast("bigint").alias("n"), F.col("importance").alias("value"), F.lit(None).cast("double").alias("mean_abs"),
         )
-        groups = explain.attributions_by_group(phi, ts.test.select(*ml.KEY, "V2007", "V2010")).select(
+        groups = explain.attributions_by_group(phi).select(
             F.lit("by_group").alias("kind"), "attribute", "grp", "variable", "n", F.col("mean_phi").alias("value"),
             F.col("mean_abs_phi").alias("mean_abs"),
         )
@@ -321,6 +354,3 @@ def explain_chosen_model(spark: SparkSession, tables_dir: str, lake_dir: str | N
     finally:
         ts.release()
     return out.select("model", "kind", "attribute", "grp", "variable", "n", "value", "mean_abs")
-
-
-__all__ = ["safe_ratio"]
