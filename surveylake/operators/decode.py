@@ -127,6 +127,15 @@ def distinct_records(tagged: DataFrame, fields: list[Field]) -> DataFrame:
     )
 
 
+def repeated_records(records: DataFrame) -> DataFrame:
+    """The records that occur more than once in a file, by their hashes, with
+    the line of the first copy."""
+    groups = records.groupBy("source_file", *KEY_COLUMNS).agg(
+        F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("_copies")
+    )
+    return groups.where(F.col("_copies") > 1).drop("_copies")
+
+
 def first_copies(tagged: DataFrame, fields: list[Field]) -> DataFrame:
     """Records that pass the rules, one per group of copies (the first line)."""
     valid = tagged.where(F.col("reason").isNull())

@@ -20,9 +20,10 @@ from surveylake.operators.curate import (
     filter_employed,
     gold_frame,
     label_informality as add_target,
+    silver_columns,
 )
 from surveylake.functions.periods import file_quarter, file_year
-from surveylake.operators.decode import KEY_COLUMNS, count_if, distinct_records, typed_fields
+from surveylake.operators.decode import KEY_COLUMNS, Field, count_if, distinct_records, repeated_records, typed_fields
 from surveylake.plans.inputs import SurveyTables
 from surveylake.presets import FILE_PREFIX
 from surveylake.session import join_lookup, materialize, workspace
@@ -42,10 +43,10 @@ def _file_periods(lines: DataFrame) -> DataFrame:
     return files.select(file_year(name, FILE_PREFIX).alias("file_year"), file_quarter(name, FILE_PREFIX).alias("file_quarter"))
 
 
-def _silver_and_losses(records: DataFrame, survey: SurveyTables) -> tuple[DataFrame, DataFrame]:
+def _silver_and_losses(records: DataFrame, fields: list[Field], special_codes: dict) -> tuple[DataFrame, DataFrame]:
     """Silver rows and the silver-stage loss counts per period, both from the
     distinct records of all lines."""
-    silver = typed_fields(records.where(F.col("reason").isNull()), survey.fields, survey.special_codes)
+    silver = typed_fields(records.where(F.col("reason").isNull()), fields, special_codes)
     losses = records.groupBy(*PERIOD_COLUMNS, F.coalesce("reason", F.lit("duplicate")).alias("reason")).agg(
         F.sum(F.when(F.col("reason").isNull(), F.col("copies") - 1).otherwise(F.col("copies"))).cast("bigint").alias("n")
     )
@@ -62,6 +63,26 @@ def _gold_losses(silver: DataFrame) -> DataFrame:
     return agg.selectExpr(*PERIOD_COLUMNS, "stack(2, 'not_employed', not_employed, 'no_target', no_target) AS (reason, n)")
 
 
+def write_silver(
+    tagged: DataFrame, fields: list[Field], special_codes: dict, lake: str, periods: DataFrame | None = None
+) -> DataFrame:
+    """Write the records of tagged lines to Silver, replacing their periods and
+    those in ``periods``, and count the dropped lines per reason and period.
+    Returns the stored Silver rows."""
+    # One pass over the raw lines feeds the layer, its loss counts and commits.
+    records = distinct_records(tagged, fields).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver, losses = _silver_and_losses(records, fields, special_codes)
+        loaded = records.select(*PERIOD_COLUMNS).distinct()
+        if periods is not None:
+            loaded = loaded.union(periods.select(*PERIOD_COLUMNS))
+        write_layer(losses, f"{lake}/{SILVER_DROPS}", loaded)
+        write_layer(silver, f"{lake}/{SILVER}", loaded, sort_within=("source_file", "line_no"))
+    finally:
+        records.unpersist()
+    return read_layer(tagged.sparkSession, f"{lake}/{SILVER}", silver.schema).select(*silver_columns(fields))
+
+
 def build_silver_layer(
     spark: SparkSession,
     tables_dir: str,
@@ -78,18 +99,7 @@ def build_silver_layer(
     """
     survey = SurveyTables(spark, tables_dir)
     lake = workspace(spark, tables_dir, lake_dir)
-    # One pass over the raw lines feeds the layer, its loss counts and commits.
-    records = distinct_records(survey.tagged(lines=lines), survey.fields).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver, losses = _silver_and_losses(records, survey)
-        loaded = records.select(*PERIOD_COLUMNS).distinct()
-        if periods is not None:
-            loaded = loaded.union(periods.select(*PERIOD_COLUMNS))
-        write_layer(losses, f"{lake}/{SILVER_DROPS}", loaded)
-        write_layer(silver, f"{lake}/{SILVER}", loaded, sort_within=("source_file", "line_no"))
-    finally:
-        records.unpersist()
-    return read_layer(spark, f"{lake}/{SILVER}").select(*survey.silver_columns())
+    return write_silver(survey.tagged(lines=lines), survey.fields, survey.special_codes, lake, periods)
 
 
 def build_gold_layer(
@@ -133,14 +143,10 @@ def quarantine_frame(survey: SurveyTables) -> DataFrame:
     valid = tagged.where(F.col("reason").isNull())
     # Repeated records are found by their hashes. While they are few, their list
     # is broadcast, and no valid line is shuffled.
-    groups = materialize(
-        valid.groupBy("source_file", *KEY_COLUMNS)
-        .agg(F.min("line_no").alias("_first"), F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-    )
+    groups = materialize(repeated_records(valid))
     copies = (
         join_lookup(valid, groups, ["source_file", *KEY_COLUMNS], "inner")
-        .where(F.col("line_no") != F.col("_first"))
+        .where(F.col("line_no") != F.col("first_line"))
         .withColumn("reason", F.lit("duplicate"))
     )
     cols = ["source_file", "line_no", "reason", "line", *PERIOD_COLUMNS]
@@ -202,7 +208,7 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     every lost row."""
     survey = SurveyTables(spark, tables_dir)
     records = materialize(distinct_records(survey.tagged(), survey.fields))
-    silver, silver_losses = _silver_and_losses(records, survey)
+    silver, silver_losses = _silver_and_losses(records, survey.fields, survey.special_codes)
     silver_losses = silver_losses.withColumn("stage", F.lit("silver"))
     gold_losses = _gold_losses(silver).withColumn("stage", F.lit("gold"))
     layer_counts = records.groupBy(*PERIOD_COLUMNS).agg(

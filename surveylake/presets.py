@@ -77,6 +77,8 @@ STAGES = ("ingestion", "preprocessing", "transformation", "analysis", "modelling
 
 TARGET = "alvo"
 WEIGHT = "V1028"
+# Names of the replicate weights, which serve for standard errors.
+REPLICATE_WEIGHTS = r"^V1028\d{3}$"
 SPLIT_SEED = 42
 TEST_PERCENT = 20
 
