@@ -17,12 +17,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def write_raw_text(lines: DataFrame, path: str) -> None:
+    """Write lines (source_file, line_no, line) as one text file per source file, in
+    a new folder ``path``, with their bytes as they are and an LF after each."""
+    text = lines.select("source_file", "line_no", F.col("line").cast("string").alias("value"))
+    # A file is written in line order by one task, as releases are published.
+    ordered = text.repartition("source_file").sortWithinPartitions("source_file", "line_no")
+    ordered.drop("line_no").write.partitionBy("source_file").option("lineSep", "\n").text(path)
+
+
 def scan_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(source_file, line_no, line) for every line of the text files at ``path``."""
+    """(source_file, line_no, line) for every line of the text files at ``path``.
+
+    The files carry their names, or lie in folders ``source_file=<name>`` with one file each.
+    """
     text = spark.read.option("lineSep", "\n").text(path)
+    name = "source_file" if "source_file" in text.columns else "_metadata.file_name"
     rows = text.select(
         F.col("value").cast("binary").alias("line"),
-        F.col("_metadata.file_name").alias("source_file"),
+        F.col(name).alias("source_file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
