@@ -1,7 +1,7 @@
 """Licences named in texts, by ordered rules.
 
 A rule is a regular expression over the text's words with a label, a keyword
-that must occur for the rule to be tried, and a priority. Where detections
+that must occur, if only inside a word, for the rule to be tried, and a priority. Where detections
 overlap, one that lies within another of higher priority, or within a longer one
 of the same, is dropped. All steps are DataFrame functions.
 """
@@ -21,52 +21,54 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 PHRASE_SCORE = 0.5
 
-# Label, keyword, and how texts write the licence's name (lower case, words between single spaces).
+# Label, keyword (a part of every text that the pattern matches), and how texts write the licence's name (lower case, words between single spaces).
 LICENSES = [
     ("agpl", "affero", r"(gnu )?affero general public licen[sc]e( (version|v) ?\d( 0)?)?"),
     ("agpl", "agpl", r"agpl( ?v?\d( 0)?)?( only| or later)?"),
-    ("apache-1.1", "apache", r"apache (software )?licen[sc]e (version |v ?)?1 1"),
-    ("apache-2.0", "apache", r"apache (software )?(licen[sc]e )?(version |v ?)?2( 0)?"),
-    ("artistic", "artistic", r"(perl )?artistic licen[sc]e( \d( 0)?)?"),
-    ("boost", "boost", r"boost software licen[sc]e( (version )?1 0)?"),
-    ("bsd-2-clause", "bsd", r"(simplified bsd|freebsd|bsd 2 clause|2 clause bsd)( licen[sc]e)?"),
+    ("apache-1.1", " apache", r"apache (software )?licen[sc]e (version |v ?)?1 1"),
+    ("apache-2.0", " apache", r"apache (software )?(licen[sc]e )?(version |v ?)?2( 0)?"),
+    ("artistic", "artistic licen", r"(perl )?artistic licen[sc]e( \d( 0)?)?"),
+    ("boost", "boost software", r"boost software licen[sc]e( (version )?1 0)?"),
+    ("bsd-2-clause", "bsd", r"(simplified bsd|bsd 2 clause|2 clause bsd)( licen[sc]e)?"),
+    ("bsd-2-clause", "freebsd", r"freebsd licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)( licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(original bsd|bsd 4 clause|4 clause bsd)( licen[sc]e)?"),
     ("bsd", "bsd", r"bsd (style )?licen[sc]e"),
     ("cc-by", "attribution", r"creative commons attribution( \d 0)?( international| unported)?( licen[sc]e)?"),
     ("cc-by-nc", "noncommercial", r"(creative commons )?attribution noncommercial( \d 0)?"),
-    ("cc-by-nc", "nc", r"cc by nc( \d 0)?"),
-    ("cc-by-nc-nd", "nd", r"cc by nc nd( \d 0)?"),
-    ("cc-by-nc-sa", "sa", r"cc by nc sa( \d 0)?"),
-    ("cc-by-nd", "nd", r"cc by nd( \d 0)?"),
-    ("cc-by-sa", "sa", r"cc by sa( \d 0)?"),
+    ("cc-by-nc", "cc by nc", r"cc by nc( \d 0)?"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd( \d 0)?"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa( \d 0)?"),
+    ("cc-by-nd", "cc by nd", r"cc by nd( \d 0)?"),
+    ("cc-by-sa", "cc by sa", r"cc by sa( \d 0)?"),
     ("cc-by-sa", "sharealike", r"(creative commons )?attribution sharealike( \d 0)?"),
     ("cc0", "cc0", r"cc0( 1 0)?( universal)?"),
-    ("cddl", "cddl", r"cddl( 1 [01])?"),
-    ("cddl", "distribution", r"common development and distribution licen[sc]e"),
+    ("cddl", "cddl", r"cddl( ?(version |v ?)?1( [01])?)?"),
+    ("cddl", "common development", r"common development and distribution licen[sc]e"),
     ("cecill", "cecill", r"cecill( [bc])?( (version |v ?)?\d( \d)?)?"),
-    ("epl", "eclipse", r"eclipse public licen[sc]e( (version |v ?)?\d 0)?"),
-    ("eupl", "eupl", r"eupl( (version |v ?)?1 [0-2])?"),
-    ("gfdl", "documentation", r"(gnu )?free documentation licen[sc]e"),
-    ("gpl-2.0", "general", r"(gnu )?general public licen[sc]e (version |v ?)?2"),
-    ("gpl-3.0", "general", r"(gnu )?general public licen[sc]e (version |v ?)?3"),
+    ("epl", "eclipse public", r"eclipse public licen[sc]e( (version |v ?)?\d 0)?"),
+    ("eupl", "eupl", r"eupl( ?(version |v ?)?1( [0-2])?)?"),
+    ("gfdl", "free documentation", r"(gnu )?free documentation licen[sc]e"),
+    ("gpl-2.0", "general public", r"(gnu )?general public licen[sc]e (version |v ?)?2"),
+    ("gpl-3.0", "general public", r"(gnu )?general public licen[sc]e (version |v ?)?3"),
     ("gpl", "gpl", r"(gnu )?gpl( ?v?\d( 0)?)?( only| or later)?"),
-    ("isc", "isc", r"isc licen[sc]e"),
-    ("lgpl", "lesser", r"(gnu )?lesser general public licen[sc]e( (version |v ?)?\d( \d)?)?"),
+    ("isc", "isc licen", r"isc licen[sc]e"),
+    ("lgpl", "lesser general", r"(gnu )?lesser general public licen[sc]e( (version |v ?)?\d( \d)?)?"),
     ("lgpl", "lgpl", r"lgpl( ?v?\d( \d)?)?( only| or later)?"),
-    ("lgpl", "library", r"(gnu )?library general public licen[sc]e"),
-    ("mit", "mit", r"mit licen[sc]e"),
-    ("mpl", "mozilla", r"mozilla public licen[sc]e( (version |v ?)?\d [01])?"),
-    ("mpl", "mpl", r"mpl( \d [01])?"),
-    ("ms-pl", "microsoft", r"microsoft (public|reciprocal) licen[sc]e"),
-    ("odbl", "database", r"open (data commons open )?database licen[sc]e"),
-    ("ofl", "font", r"(sil )?open font licen[sc]e( 1 1)?"),
-    ("openssl", "openssl", r"openssl licen[sc]e"),
-    ("postgresql", "postgresql", r"postgresql licen[sc]e"),
-    ("public-domain", "domain", r"(the )?public domain"),
-    ("python", "python", r"(python software foundation|psf|python) licen[sc]e( (version )?2)?"),
+    ("lgpl", "library general", r"(gnu )?library general public licen[sc]e"),
+    ("mit", "mit licen", r"mit licen[sc]e"),
+    ("mpl", "mozilla public", r"mozilla public licen[sc]e( (version |v ?)?\d [01])?"),
+    ("mpl", " mpl", r"mpl( ?(version |v ?)?\d( \d)?)?"),
+    ("ms-pl", "microsoft ", r"microsoft (public|reciprocal) licen[sc]e"),
+    ("odbl", "database licen", r"open (data commons open )?database licen[sc]e"),
+    ("ofl", "font licen", r"(sil )?open font licen[sc]e( 1 1)?"),
+    ("openssl", "openssl licen", r"openssl licen[sc]e"),
+    ("postgresql", "postgresql licen", r"postgresql licen[sc]e"),
+    ("public-domain", "public domain", r"(the )?public domain"),
+    ("python", "python", r"python (software foundation )?licen[sc]e( (version )?2)?"),
+    ("python", "psf licen", r"psf licen[sc]e( (version )?2)?"),
     ("unlicense", "unlicense", r"(the )?unlicense"),
-    ("w3c", "w3c", r"w3c (software (notice and )?)?licen[sc]e"),
+    ("w3c", " w3c", r"w3c (software (notice and )?)?licen[sc]e"),
     ("wtfpl", "wtfpl", r"wtfpl( ?v?2)?"),
     ("zlib", "zlib", r"zlib( libpng)? licen[sc]e"),
 ]
@@ -135,7 +137,7 @@ def find_licenses(documents: DataFrame, rules: list[Rule] | None = None, text: s
     ]
     keys = sorted({r.keyword for r in rules})
     table = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(f" {r.pattern}(?= |$)").alias("pattern"), F.lit(r.certainty).alias("certainty")) for r in rules))
-    present = F.array_distinct(F.regexp_extract_all("words", F.lit(f"(?<= )({'|'.join(keys)})(?= |$)"), F.lit(1)))
+    present = F.filter(F.array(*map(F.lit, keys)), lambda k: F.contains(F.col("words"), k))
     found = found.withColumns({"phrases": F.concat(*fixed), "keywords": present})
     tried = F.filter(table, lambda r: F.array_contains("keywords", r["keyword"]))
     matches = F.flatten(F.transform(tried, lambda r: places(r["pattern"], r["label"], r["certainty"])))
