@@ -8,11 +8,13 @@ of the same, is dropped. All steps are DataFrame functions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.llm.license_ids import SHORT_NAMES, identifier_labels, in_words
 from surveylake.llm.spans import match_spans
 from surveylake.llm.work import read_corpus
 
@@ -80,6 +82,11 @@ REFERENCES = [
     (r"(see|read) (the )?{} for (more )?details", 0.85),
     (r"{}", 0.7),
 ]
+# What stands before a short name, and the licences that may be listed between the two.
+TAG = r"spdx licen[sc]e identifier "
+TAG_LIST = r"[a-z0-9 ]{2,100} (or|and) "
+UNDER = r"(licen[sc]ed|released|distributed|published) under ((the|an?|either|both) )?(terms of )?(the )?"
+UNDER_LIST = r"(apache|artistic|boost|bsd|epl|isc|mit|mpl|[al]?gpl|zlib)[a-z0-9 ]{0,60} (or|and) (the )?"
 # Wordings of licence texts that don't name the licence.
 WORDINGS = [
     ("apache-2.0", "compliance", r"you may not use this file except in compliance with the licen[sc]e", 0.95),
@@ -99,12 +106,35 @@ class Rule:
     keyword: str
     pattern: str
     certainty: float
+    # A second part of every match, looked for only in texts with the keyword.
+    name: str = ""
+
+
+def short_name_rules() -> list[Rule]:
+    """SPDX identifiers after their tag, and unmistakable short names after "licensed under" or the like.
+
+    Of several licences listed there, each is found; only the first one's span includes the words before it.
+    """
+    rules = []
+
+    def add(label: str, name: str, rest: str, keyword: str, before: str, others: str, certainty: float) -> None:
+        pattern = f"({before}{name}|{name}(?<= {before}{others}{name})){rest}"
+        rules.append(Rule(label, keyword, pattern, certainty, f" {name}"))
+
+    for identifier, label in identifier_labels().items():
+        name = in_words(identifier)
+        add(label, name, "", "spdx licen", TAG, TAG_LIST, 1.0)
+        if any(c.isdigit() for c in name):
+            add(label, name, "", " under ", UNDER, UNDER_LIST, 0.95)
+    for label, name, rest in SHORT_NAMES:
+        add(label, name, rest, " under ", UNDER, UNDER_LIST, 0.95)
+    return rules
 
 
 def default_rules() -> list[Rule]:
-    """Every way to refer to each licence, and the wordings, by falling certainty."""
+    """Every way to refer to each licence, short names, and the wordings, by falling certainty."""
     rules = [Rule(label, key, how.format(name), sure) for label, key, name in LICENSES for how, sure in REFERENCES]
-    return sorted(rules + [Rule(*w) for w in WORDINGS], key=lambda r: -r.certainty)
+    return sorted(rules + short_name_rules() + [Rule(*w) for w in WORDINGS], key=lambda r: -r.certainty)
 
 
 def _count_words(words: Column) -> Column:
@@ -136,10 +166,11 @@ def find_licenses(documents: DataFrame, rules: list[Rule] | None = None, text: s
         for phrase, label in PHRASES.items()
     ]
     keys = sorted({r.keyword for r in rules})
-    table = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(f" {r.pattern}(?= |$)").alias("pattern"), F.lit(r.certainty).alias("certainty")) for r in rules))
+    listed = json.dumps([asdict(r) | {"pattern": f" {r.pattern}(?= |$)"} for r in rules])
+    table = F.from_json(F.lit(listed), "array<struct<label:string,keyword:string,pattern:string,certainty:double,name:string>>")
     present = F.filter(F.array(*map(F.lit, keys)), lambda k: F.contains(F.col("words"), k))
     found = found.withColumns({"phrases": F.concat(*fixed), "keywords": present})
-    tried = F.filter(table, lambda r: F.array_contains("keywords", r["keyword"]))
+    tried = F.filter(table, lambda r: F.array_contains("keywords", r["keyword"]) & F.contains(F.col("words"), r["name"]))
     matches = F.flatten(F.transform(tried, lambda r: places(r["pattern"], r["label"], r["certainty"])))
     found = found.withColumn("matches", F.when(F.size("keywords") > 0, F.array_distinct(matches)).otherwise(none))
 
