@@ -26,6 +26,12 @@ LEAST_VALUE = 6
 KINDS = ["assign", "access", "hex", "random"]
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# Whole words, identifiers, paths, numbers and separator lines in the candidates' characters; random strings have letters by themselves.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_=-]++)++(?![A-Za-z0-9+/_=-])"
+# What joins words to identifiers and paths; a # stands for a digit. Words without a joint are capitalized, as in camel case.
+JOINTS = ["/", "_", "-", "/####/##/##/", "=", "-###-", "+", "_##/", "", "", "", ""]
+SEPARATOR_LINES = [c * 40 for c in ["=", "-", "_", "+", "/", "=-", "+-", "+=", "_-", "-/"]]
+JOINED_WORDS = 200
 # The candidates' characters lie between these codes.
 FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
 # Mean log-likelihood ratio of a pair of characters from which a string counts as random.
@@ -37,15 +43,37 @@ RANDOM_STRINGS = 3000
 MARK = "[secret]"
 
 
+def _joined_words(words: Column) -> Column:
+    """A long path of the first words, with all joints in turn and digits that depend on the words."""
+
+    def add_joint(word: Column, i: Column) -> Column:
+        digits = F.reverse(F.xxhash64(word, i).cast("string"))
+        forms = []
+        for joint in JOINTS:
+            parts = [F.substring(digits, at, 1) if c == "#" else F.lit(c) for at, c in enumerate(joint, 1)]
+            forms.append(F.concat(word if joint else F.initcap(word), *parts))
+        return F.get(F.array(*forms), i % len(JOINTS))
+
+    return F.array_join(F.transform(F.slice(words, 1, JOINED_WORDS), add_joint), "")
+
+
 def labelled_strings(documents: DataFrame, rows: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Columns value, random: strings drawn from digests, and the words of at most ``rows`` documents."""
+    """Columns value, random: strings drawn from digests, and ordinary ones from at most ``rows`` documents.
+
+    Ordinary are the documents' words, identifiers, paths and numbers outside the fixed rules' matches.
+    As a corpus may have few but words, paths made of its words and separator lines are added.
+    """
     digest = F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256))
     drawn = documents.sparkSession.range(RANDOM_STRINGS).select(
         F.when(F.col("id") % 3 == 0, F.lower(F.hex(digest))).otherwise(F.base64(digest)).alias("value"), F.lit(True).alias("random")
     )
     sample = bounded_sample(documents.select("doc_id", "text"), "doc_id", rows)
-    words = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{3,}"), F.lit(0)))
-    return drawn.union(sample.select(words.alias("value"), F.lit(False)))
+    rest = F.regexp_replace("text", f"{ASSIGNMENT}|{ACCESS_KEY}|{HEX_STRING}", " ")
+    found = sample.select(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0)).alias("found"))
+    words = F.filter("found", lambda w: F.rlike(w, F.lit("^[A-Za-z]{3,}$")))
+    lines = F.array(*map(F.lit, SEPARATOR_LINES))
+    ordinary = found.select(F.explode(F.concat("found", F.array(_joined_words(words)), lines)).alias("value"), F.lit(False))
+    return drawn.union(ordinary)
 
 
 def train_ratios(strings: DataFrame) -> list[float]:
