@@ -117,11 +117,9 @@ def find_near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE)
     rows = written(rows)
     classes = rows.where("vector is not null").groupBy("vector").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("vec_id"))
     classes = written(classes.withColumn("node", F.monotonically_increasing_id()))
-    axes = principal_axes([r["vector"] for r in bounded_sample(classes, "node", AXES_SAMPLE).select("vector").collect()])
-    width = axes.shape[0]
+    width = classes.agg(F.max(F.size("vector"))).first()[0] or 1
     filled = F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), width)), 1, width)
-    if classes.where(F.size("vector") > width).limit(1).count():
-        raise ValueError("the vectors differ in length")
+    axes = principal_axes([r["vector"] for r in bounded_sample(classes, "node", AXES_SAMPLE).select(filled.alias("vector")).collect()])
 
     def dot(axis: np.ndarray) -> Column:
         products = F.zip_with("vector", F.array(*(F.lit(float(x)) for x in axis)), lambda x, y: x * y)

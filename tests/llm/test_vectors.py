@@ -1,5 +1,6 @@
 import numpy as np
 
+from surveylake.llm import vector_neardup
 from surveylake.llm.topk_search import top_scores
 from surveylake.llm.vector_neardup import find_near_duplicates
 
@@ -43,3 +44,10 @@ def test_near_duplicates_match_brute_force(spark):
     want = [(int(i), int(n) - 1, int(c), bool(i == c)) for i, n, c in zip(ids, links.sum(axis=1), least)]
     assert sorted(map(tuple, found)) == sorted(want + [(i, 0, i, True) for i, _ in odd])
     assert find_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_longest_vector_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(vector_neardup, "AXES_SAMPLE", 2)
+    vectors = [(i, [1.0, float(i)]) for i in range(0, 4000, 100)] + [(5000, [0.0, 0.0, 1.0]), (5001, [0.0, 0.0, 1.0, 0.1])]
+    found = vector_neardup.find_near_duplicates(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"))
+    assert {r["vec_id"]: r["component_id"] for r in found.collect() if r["vec_id"] >= 5000} == {5000: 5000, 5001: 5000}
