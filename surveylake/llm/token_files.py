@@ -10,7 +10,9 @@ file, and the files' totals add up to where each one starts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +29,8 @@ from surveylake.session import join_lookup
 
 DEFINITION_FILE = "word_bpe_49k.json"
 END_ID = 1
+# Full stops and commas that end a word; they are pieces of their own.
+STOPS = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|$)")
 # Words whose ids a worker remembers between texts, and texts whose ids it holds at a time.
 REMEMBERED_WORDS = 500_000
 ROWS_AT_ONCE = 500
@@ -42,9 +46,9 @@ ORC_OPTIONS = {
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that never joins characters across a space.
+    """Ids of texts under a tokenizer that ignores case and never joins characters across white space.
 
-    Texts are cut at spaces and each different word is encoded once. Strings of
+    Texts are cut at white space and each different word is encoded once. Strings of
     special tokens count as ordinary text.
     """
 
@@ -53,18 +57,18 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit integers."""
-        words = text.split(" ")
-        new = [w for w in set(words) if w not in self.known]
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as 32-bit integers."""
+        words = STOPS.sub(rb" \1", text.lower()).split()
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list(set(words))
+            new = set(words)
         if new:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(new, found))
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            self.known.update((w, array("i", e.ids).tobytes()) for w, e in zip(new, found))
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -92,7 +96,7 @@ def write_token_files(documents: DataFrame, definition: str, path: str, end_id:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, offset = cached_encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
-            lists = [encoder.encode(t.as_py() or "") + end for t in batch["text"]]
+            lists = [encoder.encode(t.as_py() or b"") + end for t in batch["text"].cast(pa.binary())]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in lists)])
             columns = [
                 batch["doc_id"].cast(pa.int64()),
