@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights when documents belong to domains only softly.
 
 A classifier trained on a table of labelled documents gives every document the
-posteriors of the domains. Projected gradient descent then finds how often to
+posteriors of the domains. Projected gradient steps then find how often to
 use each document, so that the expected tokens of every domain match a target.
 All steps are DataFrame functions and MLlib models.
 """
@@ -24,8 +24,10 @@ from surveylake.llm.work import bounded_sample, read_corpus, written
 DOMAIN_WEIGHTS = {"good": 0.8, "poor": 0.11, "toxic": 0.09}
 TRAINING_DOCUMENTS = 6000
 WORD_SLOTS = 1 << 13
-MAX_STEPS = 50
-TOLERANCE = 1e-6
+# Largest gap between a domain's tokens and its target, as a share of all tokens.
+TOLERANCE = 1e-7
+# Weight of the rates' squared distance from one, which decides where targets leave a choice.
+PULL = 1e-6
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
@@ -86,41 +88,55 @@ def with_posteriors(documents: DataFrame, model: PipelineModel | None, n_domains
     return found.select("document", "tokens", posteriors.alias("posteriors"))
 
 
-def _dot(vector: Sequence[float]) -> Column:
-    return sum((F.get("posteriors", F.lit(d)) * float(x) for d, x in enumerate(vector)), F.lit(0.0))
-
-
 def fit_rates(scored: DataFrame, weights: Sequence[float], least_rate: float = 0.0) -> Column:
     """Expression of the rate of each row of ``scored`` (tokens, posteriors).
 
-    The rates are at least ``least_rate`` and start at one. Each step moves
-    them against the gradient of the squared gaps between the domains'
-    expected tokens and their targets, and projects them back. The gaps are
-    weighted by the inverse of the domains' overlap, for which a step of one is
-    right. The targets have the shares ``weights`` of all tokens; with a
-    ``least_rate`` of one or more, of as many tokens as no domain has to shrink for.
-    Where many rates end at their limit the steps close in slowly, and after
-    ``MAX_STEPS`` a share can still be off by a hundredth. Only a few sums per
-    domain reach the driver.
+    The rates are at least ``least_rate`` and minimise the squared gaps between
+    the domains' expected tokens and their targets, which have the shares
+    ``weights`` of all tokens. Without a ``least_rate`` that is the number of tokens
+    there are; with one, as many as the rates lead to, as documents can't make room for others then.
+
+    The gradient for a document is the product of its posteriors and the gaps. All
+    steps so far thus add up to one number for each domain, the
+    ``direction``, and the rates are projected from there. Each step is scaled by the overlap of
+    domains in the documents above the limit, and halved where it goes too far.
+    The steps end when the rates fit, usually after fewer than ten. Only a few sums per domain reach the driver.
     """
-    n = range(len(weights))
-    p = [F.get("posteriors", F.lit(d)) for d in n]
-    sums = scored.agg(*(F.sum(F.col("tokens") * p[i] * p[j]) for i in n for j in n), *(F.sum(F.col("tokens") * p[i]) for i in n)).first()
-    values = np.array([x or 0.0 for x in sums])
-    overlap, present = values[: len(n) ** 2].reshape(len(n), len(n)), values[len(n) ** 2 :]
+    n = len(weights)
     shares = np.array(weights, float) / sum(weights)
-    total = present.sum()
-    if least_rate > 0:
-        total = max(total, least_rate * (present / np.maximum(shares, 1e-12))[shares > 0].max(initial=0))
-    targets, inverse = shares * total, np.linalg.pinv(overlap)
-    rate = F.lit(1.0)
-    for _ in range(MAX_STEPS):
-        reached = scored.agg(*(F.sum(rate * F.col("tokens") * p[i]) for i in n)).first()
-        gaps = np.array([x or 0.0 for x in reached]) - targets
-        if np.abs(gaps).max() <= TOLERANCE * max(total, 1):
+    offsets = shares if least_rate > 0 else np.zeros(n)
+    p = [F.get("posteriors", F.lit(d)) - float(offsets[d]) for d in range(n)]
+    tokens, least = F.col("tokens"), float(least_rate)
+
+    def moved_by(direction: np.ndarray) -> Column:
+        return sum((p[d] * float(x) for d, x in enumerate(direction)), F.lit(0.0))
+
+    def measure(direction: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Tokens by domain, overlap of the domains above the limit, and what the steps maximise."""
+        by = moved_by(direction)
+        rate, free = F.greatest(F.lit(least), 1 - by), F.when(1 - by >= least, tokens).otherwise(0)
+        inside = F.least(by, F.lit(1 - least))
+        value = tokens * (inside - inside * inside / 2 + least * (by - inside))
+        pairs = (F.sum(free * p[i] * p[j]) for i in range(n) for j in range(n))
+        row = scored.agg(*(F.sum(rate * tokens * p[i]) for i in range(n)), *pairs, F.sum(value)).first()
+        values = np.array([x or 0.0 for x in row])
+        return values[:n], values[n:-1].reshape(n, n), values[-1]
+
+    total = scored.agg(F.sum("tokens")).first()[0] or 0
+    targets, pull = (shares - offsets) * total, PULL * total
+    direction = np.zeros(n)
+    reached, overlap, value = measure(direction)
+    while np.abs(gaps := reached - targets - pull * direction).max() > TOLERANCE * total:
+        step = np.linalg.solve(overlap + pull * np.eye(n), gaps)
+        goal = lambda value, at: value - targets @ at - pull / 2 * at @ at
+        before, rise = goal(value, direction), 1e-4 * step @ gaps
+        # Near the end, rounding hides how much a step gains.
+        while goal((found := measure(direction + step))[2], direction + step) < before + rise - 1e-12 * abs(before):
+            step, rise = step / 2, rise / 2
+        if np.allclose(direction + step, direction, rtol=1e-12, atol=0):
             break
-        rate = F.greatest(F.lit(float(least_rate)), rate - _dot(inverse @ gaps))
-    return rate
+        direction, (reached, overlap, value) = direction + step, found
+    return F.greatest(F.lit(least), 1 - moved_by(direction))
 
 
 def mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
@@ -128,6 +144,7 @@ def mix(documents: DataFrame, labels: DataFrame, weights: dict[str, float] | Non
 
     No document is lost: domains that are short of tokens are repeated. The
     fraction of a rate decides by the hash of the doc_id and text. All columns are kept.
+    A null text counts as empty; texts without words have no tokens and stay too.
     """
     weights = weights or DOMAIN_WEIGHTS
     model = train(documents, labelled_domains(labels), list(weights))

@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+
 import corpus_pipeline
 from surveylake.llm import byte_bpe, chat_format, simhash_neardup, source_mixing
 
@@ -46,12 +48,37 @@ def test_one_document_of_each_group_stays(spark):
 def test_rates_reach_the_targets(spark):
     rows = [(100, [0.9, 0.1]), (50, [0.2, 0.8]), (70, [0.5, 0.5]), (0, [1.0, 0.0])] * 5
     scored = spark.createDataFrame(rows, "tokens long, posteriors array<double>")
-    # Where many rates end at their limit, the steps close in more slowly.
-    for share, least, close in ((0.3, 0.0, 1e-2), (0.55, 0.0, 1e-5), (0.55, 1.0, 1e-2)):
+    for share, least in ((0.3, 0.0), (0.55, 0.0), (0.8, 0.0), (0.55, 1.0), (0.3, 1.0)):
         rate = source_mixing.fit_rates(scored, [share, 1 - share], least)
         found = scored.select("tokens", "posteriors", rate.alias("rate")).collect()
         totals = [sum(r["rate"] * r["tokens"] * r["posteriors"][d] for r in found) for d in (0, 1)]
-        assert abs(totals[0] / sum(totals) - share) < close and min(r["rate"] for r in found) >= least
+        assert abs(totals[0] / sum(totals) - share) < 1e-4 and min(r["rate"] for r in found) >= least
+        assert least or abs(sum(totals) / 1100 - 1) < 1e-4
+
+
+def test_rates_match_plain_projected_gradient(spark):
+    rng = np.random.default_rng(8)
+    posteriors, tokens = rng.dirichlet([4, 1, 0.5], 60), rng.integers(0, 50, 60)
+    scored = spark.createDataFrame([(int(t), p.tolist()) for t, p in zip(tokens, posteriors)], "tokens long, posteriors array<double>")
+    # The second target is out of reach.
+    for weights in ([0.5, 0.3, 0.2], [0.02, 0.02, 0.96]):
+        targets, used = np.array(weights) * tokens.sum(), posteriors * tokens[:, None]
+        rates = np.ones(60)
+        for _ in range(100_000):
+            rates = np.maximum(0, rates - posteriors @ (rates @ used - targets) / (used.sum() * 1.01))
+        fitted = scored.select(source_mixing.fit_rates(scored, weights).alias("rate")).collect()
+        gap = lambda r: np.linalg.norm(r @ used - targets) / tokens.sum()
+        assert gap(np.array([r["rate"] for r in fitted])) <= gap(rates) + 1e-3
+
+
+def test_mixing_keeps_odd_documents(spark):
+    rows = [(i, f"good words number {i}" if i % 3 else "BAD !!! BAD !!!", "x") for i in range(40)] + [(None, None, "y"), (41, "", "y"), (41, None, "y")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(30)] + [(None, 1, None), (3, None, None)], "doc_id long, quality int, toxic int")
+    for known in (labels, labels.limit(0)):
+        mixed = source_mixing.mix(documents, known, {"good": 0.5, "poor": 0.5})
+        assert mixed.columns == documents.columns and set(map(tuple, mixed.collect())) == set(rows)
+    assert source_mixing.mix(documents.limit(0), labels).count() == 0
 
 
 def test_chats_can_be_read_back_from_their_windows(spark):
