@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm.components import connected_components
+from surveylake.llm.components import connected_components, least_reached
 from surveylake.llm.vector_blocks import pack, unpack, usable
 from surveylake.llm.work import bounded_sample, read_corpus, written
 
@@ -57,18 +57,6 @@ def _intervals(a: np.ndarray, b: np.ndarray, epsilon: float, same: bool) -> Iter
         todo += [(*x, *y) for x in left for y in right]
 
 
-def _group(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes of a set of links, each with the smallest node that the links reach."""
-    nodes, ends = np.unique(np.concatenate([rows, columns]), return_inverse=True)
-    a, b = ends[: len(rows)], ends[len(rows) :]
-    least, before = np.arange(len(nodes)), None
-    while before is None or (least != before).any():
-        before = least.copy()
-        np.minimum.at(least, a, least[b])
-        np.minimum.at(least, b, least[a])
-    return nodes, nodes[least]
-
-
 def join_blocks(pairs: DataFrame, axes: np.ndarray, least_cosine: float) -> DataFrame:
     """Rows (node, links, linked_to) from pairs of blocks of unit vectors.
 
@@ -95,7 +83,7 @@ def join_blocks(pairs: DataFrame, axes: np.ndarray, least_cosine: float) -> Data
                     ids = np.concatenate([a_ids[row], b_ids[column]])
                     nodes, at = np.unique(ids, return_inverse=True)
                     links = np.bincount(at, np.concatenate([b_copies[column], a_copies[row]]), len(nodes))
-                    _, least = _group(a_ids[row], b_ids[column])
+                    _, least = least_reached(a_ids[row], b_ids[column])
                     yield pd.DataFrame({"node": nodes, "links": links.astype(np.int64), "linked_to": least})
 
     return pairs.mapInPandas(run, "node long, links long, linked_to long")
