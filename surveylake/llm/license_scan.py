@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.license_ids import SHORT_NAMES, identifier_labels, in_words
-from surveylake.llm.spans import match_spans
+from surveylake.llm.spans import by_range, exists_near, let, match_spans
 from surveylake.llm.work import read_corpus
 
 # Everything in ASCII but letters and digits separates words.
@@ -162,25 +162,28 @@ def find_licenses(documents: DataFrame, rules: list[Rule] | None = None, text: s
 
     none = F.array().cast("array<struct<start:int,end:int,label:string,certainty:double>>")
     fixed = [
-        F.when(F.contains("words", F.lit(phrase)), places(F.lit(f" {phrase}(?= |$)"), F.lit(label), F.lit(PHRASE_SCORE))).otherwise(none)
+        F.when(F.contains("words", F.lit(phrase)), places(F.lit(f" {phrase}(?= |\\z)"), F.lit(label), F.lit(PHRASE_SCORE))).otherwise(none)
         for phrase, label in PHRASES.items()
     ]
     keys = sorted({r.keyword for r in rules})
-    listed = json.dumps([asdict(r) | {"pattern": f" {r.pattern}(?= |$)"} for r in rules])
+    listed = json.dumps([asdict(r) | {"pattern": f" {r.pattern}(?= |\\z)"} for r in rules])
     table = F.from_json(F.lit(listed), "array<struct<label:string,keyword:string,pattern:string,certainty:double,name:string>>")
     present = F.filter(F.array(*map(F.lit, keys)), lambda k: F.contains(F.col("words"), k))
     found = found.withColumns({"phrases": F.concat(*fixed), "keywords": present})
     tried = F.filter(table, lambda r: F.array_contains("keywords", r["keyword"]) & F.contains(F.col("words"), r["name"]))
     matches = F.flatten(F.transform(tried, lambda r: places(r["pattern"], r["label"], r["certainty"])))
-    found = found.withColumn("matches", F.when(F.size("keywords") > 0, F.array_distinct(matches)).otherwise(none))
-
-    def covered(m: Column) -> Column:
-        within = lambda o: (o["start"] <= m["start"]) & (m["end"] <= o["end"])
-        longer = (lambda o: o["end"] - o["start"] > m["end"] - m["start"])
-        above = lambda o: (o["certainty"] > m["certainty"]) | ((o["certainty"] == m["certainty"]) & longer(o))
-        return F.exists("matches", lambda o: within(o) & above(o))
-
-    return found.withColumn("detections", F.filter("matches", lambda m: ~covered(m))).drop("matches", "keywords")
+    found = found.withColumn("matches", F.when(F.size("keywords") > 0, F.array_sort(matches)).otherwise(none))
+
+    def above(o: Column, m: Column) -> Column:
+        """Whether a match lies around another one and outranks it."""
+        longer = o["end"] - o["start"] > m["end"] - m["start"]
+        outranks = (o["certainty"] > m["certainty"]) | ((o["certainty"] == m["certainty"]) & longer)
+        return (o["start"] <= m["start"]) & (m["end"] <= o["end"]) & outranks
+
+    uncovered = lambda ranges: F.filter("matches", lambda m, i: ~exists_near(ranges, m, lambda o: above(o, m)) & first(m, i))
+    # Sorted, equal matches of several rules stand together.
+    first = lambda m, i: (i == 0) | (m != F.get("matches", i - 1))
+    return found.withColumn("detections", let(by_range(F.col("matches")), uncovered)).drop("matches", "keywords")
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

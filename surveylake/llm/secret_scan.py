@@ -15,7 +15,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm.spans import match_spans
+from surveylake.llm.spans import by_range, chunks, exists_near, let, match_spans, running
 from surveylake.llm.work import bounded_sample, read_corpus
 
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -31,7 +31,6 @@ ORDINARY = r"(?<![A-Za-z0-9+/_=-])(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_=-]
 # What joins words to identifiers and paths; a # stands for a digit. Words without a joint are capitalized, as in camel case.
 JOINTS = ["/", "_", "-", "/####/##/##/", "=", "-###-", "+", "_##/", "", "", "", ""]
 SEPARATOR_LINES = [c * 40 for c in ["=", "-", "_", "+", "/", "=-", "+-", "+=", "_-", "-/"]]
-JOINED_WORDS = 200
 # The candidates' characters lie between these codes.
 FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
 # Mean log-likelihood ratio of a pair of characters from which a string counts as random.
@@ -44,7 +43,7 @@ MARK = "[secret]"
 
 
 def _joined_words(words: Column) -> Column:
-    """A long path of the first words, with all joints in turn and digits that depend on the words."""
+    """A long path of the words, with all joints in turn and digits that depend on the words."""
 
     def add_joint(word: Column, i: Column) -> Column:
         digits = F.reverse(F.xxhash64(word, i).cast("string"))
@@ -54,7 +53,7 @@ def _joined_words(words: Column) -> Column:
             forms.append(F.concat(word if joint else F.initcap(word), *parts))
         return F.get(F.array(*forms), i % len(JOINTS))
 
-    return F.array_join(F.transform(F.slice(words, 1, JOINED_WORDS), add_joint), "")
+    return F.array_join(F.transform(words, add_joint), "")
 
 
 def labelled_strings(documents: DataFrame, rows: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -105,10 +104,13 @@ def train_ratios(strings: DataFrame) -> list[float]:
 def mean_ratio(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of the pairs of characters in a candidate string."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    code = lambda i: F.ascii(F.substring(value, i, F.lit(1))) - FIRST_CODE
-    places = F.sequence(F.lit(1), F.length(value) - 1)
-    total = F.aggregate(places, F.lit(0.0), lambda sum_, i: sum_ + F.get(table, code(i) * CODES + code(i + 1)))
-    return total / (F.length(value) - 1)
+    n = F.length(value)
+
+    def total(codes: Column) -> Column:
+        pairs = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: F.get(table, a * CODES + b))
+        return F.aggregate(pairs, F.lit(0.0), lambda sum_, ratio: sum_ + ratio)
+
+    return let(F.transform(F.split(value, ""), lambda c: F.ascii(c) - FIRST_CODE), total) / (n - 1)
 
 
 def base_spans(text: Column) -> dict[str, Column]:
@@ -144,12 +146,12 @@ def find_secrets(documents: DataFrame, ratios: list[float], text: str = "text")
     found = documents.select(F.struct("*").alias("document"))
     whole = F.coalesce(F.col(f"document.{text}"), F.lit(""))
     found = found.withColumns(base_spans(whole) | {"candidates": match_spans(whole, CANDIDATE)})
-    fixed = F.concat("assign", "access", "hex")
 
-    def new(s: Column) -> Column:
-        return ~F.exists(fixed, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
+    def unknown(fixed: Column) -> Column:
+        overlaps = lambda s: exists_near(fixed, s, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
+        return F.filter("candidates", lambda s: (mean_ratio(s["found"], ratios) >= LEAST_RATIO) & ~overlaps(s))
 
-    random = F.filter("candidates", lambda s: (mean_ratio(s["found"], ratios) >= LEAST_RATIO) & new(s))
+    random = let(by_range(F.concat("assign", "access", "hex")), unknown)
     return found.withColumn("random", random).drop("candidates")
 
 
@@ -162,17 +164,28 @@ def redact(documents: DataFrame, ratios: list[float], mark: str = MARK) -> DataF
     found = find_secrets(documents, ratios)
     spans = _ordered(*((k, F.col(k)) for k in KINDS))
     text = F.col("document.text")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] >= state["at"], F.array_append(state["parts"], gap)).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def pieces(part: Column, at: Column) -> Column:
+        """The text between a chunk's spans, from where those before it end."""
+        end = F.greatest(at, F.array_max(F.transform(part, lambda s: s["end"])))
+
+        def cut(stretch: Column) -> Column:
+            def add(state: Column, span: Column) -> Column:
+                gap = F.substring(stretch, state["at"] - at + 1, span["start"] - state["at"])
+                parts = F.when(span["start"] >= state["at"], F.array_append(state["parts"], gap)).otherwise(state["parts"])
+                return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+            start = F.struct(at.alias("at"), F.array().cast("array<string>").alias("parts"))
+            return F.aggregate(part, start, add, lambda state: state["parts"])
+
+        return let(F.substring(text, at + 1, end - at), cut)
 
-    def finish(state: Column) -> Column:
-        return F.array_join(F.array_append(state["parts"], F.substring(text, state["at"] + 1, F.length(text))), mark)
+    def without(parts: Column) -> Column:
+        ends = F.transform(parts, lambda part: F.array_max(F.transform(part, lambda s: s["end"])))
+        rest = F.substring(text, F.array_max(ends) + 1, F.length(text))
+        return F.array_join(F.array_append(F.flatten(F.zip_with(parts, running(ends, F.greatest), pieces)), rest), mark)
 
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, add, finish)).otherwise(text)
+    clean = F.when(F.size("spans") > 0, let(let(F.col("spans"), chunks), without)).otherwise(text)
     found = found.select("document", spans.alias("spans")).withColumn("clean", clean)
     changed = {"text": F.col("clean"), "n_chars": F.when(F.size("spans") > 0, F.length("clean").cast("long")).otherwise(F.col("document.n_chars"))}
     return found.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
