@@ -13,13 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.llm.work import bounded_sample, read_corpus
+from surveylake.llm.work import bounded_sample, read_corpus, written
 
 UNKNOWN = "und"
 MAX_GRAM = 3
@@ -29,6 +30,7 @@ SLOTS = 1 << 14
 STRETCH = 4096
 STRETCHES_AT_ONCE = 128
 TRAINING_DOCUMENTS = 2000
+TRAINING_TASKS = 16
 LANDMARKS = 256
 RIDGE = 0.1
 # Below this score a text resembles no learned language.
@@ -62,6 +64,20 @@ def presence(stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return found, np.bincount(rows[letter], minlength=len(lowered))
 
 
+def features(texts: Iterable[str]) -> np.ndarray:
+    """A row for each whole text: the mean of its stretches' unit vectors, weighted by their letters."""
+    rows = []
+    for text in texts:
+        total, letters = np.zeros(SLOTS, np.float32), 0
+        stretches = _stretches(text)
+        while some := list(islice(stretches, STRETCHES_AT_ONCE)):
+            found, n = presence(some)
+            total += (n / np.sqrt(np.maximum(found.sum(axis=1), 1))) @ found
+            letters += n.sum()
+        rows.append(total / max(letters, 1))
+    return np.array(rows, np.float32).reshape(-1, SLOTS)
+
+
 def _stretches(text: str) -> Iterator[str]:
     """The whole text in stretches that overlap, so that no n-gram is lost."""
     for i in range(0, max(1, len(text) - MAX_GRAM + 1), STRETCH):
@@ -106,26 +122,13 @@ class LanguageModel:
         )
 
 
-def fit(texts: list[str], languages: list[str]) -> LanguageModel:
-    """Fit on a middle stretch of each text. The first ``LANDMARKS`` texts with letters are the landmarks."""
-    middles = [t[max(0, len(t) // 2 - STRETCH // 2) :][:STRETCH] for t in texts]
-    usable = [i for i, m in enumerate(middles) if any(map(str.isalpha, m))]
-    names = sorted({languages[i] for i in usable})
-    if not names:
-        return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-
-    def unit_rows(chosen: list[int]) -> np.ndarray:
-        found, _ = presence([middles[i] for i in chosen])
-        return found / np.sqrt(found.sum(axis=1, keepdims=True))
-
-    landmarks = unit_rows(usable[:LANDMARKS])
+def solve(landmarks: np.ndarray, products: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Ridge regression of the languages on the texts' coordinates, from ``products`` of their features and the landmarks'."""
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     sound = values > 1e-6 * values.max()
     whiten = vectors[:, sound] / np.sqrt(values[sound])
-    starts = range(0, len(usable), STRETCHES_AT_ONCE)
-    points = np.concatenate([unit_rows(usable[i : i + STRETCHES_AT_ONCE]) @ landmarks.T for i in starts]) @ whiten
-    labels = np.array([languages[i] for i in usable], object)
-    one_hot = (labels[:, None] == np.array(names, object)).astype(float)
+    points, names = products @ whiten, sorted(set(languages))
+    one_hot = (np.array(languages, object)[:, None] == np.array(names, object)).astype(float)
     ridge = points.T @ points + RIDGE * np.eye(points.shape[1])
     weights = landmarks.T @ (whiten @ np.linalg.solve(ridge, points.T @ one_hot))
     return LanguageModel(names, weights.astype(np.float32))
@@ -134,15 +137,34 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
 def train(documents: DataFrame, rows: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit on at most ``rows`` documents (doc_id, text, lang), the languages taking turns.
 
-    Rows with a null in any of the three don't take part. The bound keeps the
-    training sample small enough for the driver at any corpus size.
+    Rows with a null in any of the three and texts without letters don't take part.
+    Texts are used whole and stay with the tasks: the driver gets the features of
+    ``LANDMARKS`` texts and, for the others, their products with those.
     """
     known = documents.select("doc_id", "text", "lang").where("lang is not null")
-    middle = F.substring("text", F.greatest(F.lit(1), F.length("text") / 2 - STRETCH // 2).cast("int"), F.lit(STRETCH))
-    sample = bounded_sample(known, "doc_id", rows, stratum="lang").where("text is not null")
-    sample = sample.select("lang", middle.alias("text"), F.xxhash64("doc_id").alias("order")).toPandas()
-    sample = sample.sort_values(["order", "lang"])
-    return fit(list(sample["text"]), list(sample["lang"]))
+    sample = bounded_sample(known, "doc_id", rows, stratum="lang").where(F.rlike("text", F.lit(r"\p{L}")))
+    sample = written(sample.select("lang", "text", F.xxhash64("doc_id").alias("order")).repartition(TRAINING_TASKS, "order"))
+
+    def landmark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"features": [row.tobytes() for row in features(batch["text"])]})
+
+    first = sample.orderBy("order", "lang").limit(LANDMARKS).repartition(TRAINING_TASKS, "order")
+    found = [np.frombuffer(r[0], np.float32) for r in first.mapInPandas(landmark, "features binary").collect()]
+    if not found:
+        return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
+    landmarks = np.array(sorted(found, key=bytes))
+    shared = documents.sparkSession.sparkContext.broadcast(landmarks)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), STRETCHES_AT_ONCE):
+                part = batch[i : i + STRETCHES_AT_ONCE]
+                products = features(part["text"]) @ shared.value.T
+                yield pd.DataFrame({"order": part["order"].array, "lang": part["lang"].array, "products": list(products)})
+
+    points = sample.mapInPandas(compare, "order long, lang string, products array<float>").toPandas().sort_values(["order", "lang"])
+    return solve(landmarks, np.stack(points["products"]).astype(float), list(points["lang"]))
 
 
 def identify(model: LanguageModel, text: Column | str = "text") -> Column:

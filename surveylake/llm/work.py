@@ -43,7 +43,10 @@ def bounded_sample(df: DataFrame, key: str, rows: int, stratum: str | None = Non
     ids = df.select(F.col(key), of[0].alias("_stratum")).where(F.col(key).isNotNull()).distinct()
     order: list[Column] = [F.xxhash64(key), F.col(key)]
     if stratum is not None:
-        ids = ids.withColumn("_turn", F.row_number().over(Window.partitionBy("_stratum").orderBy(*order)))
+        # The first keys of every task include the first of all, and no task sorts a whole stratum.
+        task = Window.partitionBy("_stratum", "_task").orderBy(*order)
+        ids = ids.withColumn("_task", F.spark_partition_id()).withColumn("_turn", F.row_number().over(task))
+        ids = ids.where(F.col("_turn") <= rows).withColumn("_turn", F.row_number().over(Window.partitionBy("_stratum").orderBy(*order)))
         ids = ids.where(F.col("_turn") <= rows)
         order = [F.col("_turn"), *order]
     ids = ids.orderBy(*order).limit(rows).select(key).distinct()
