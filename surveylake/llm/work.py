@@ -43,10 +43,13 @@ def bounded_sample(df: DataFrame, key: str, rows: int, stratum: str | None = Non
     ids = df.select(F.col(key), of[0].alias("_stratum")).where(F.col(key).isNotNull()).distinct()
     order: list[Column] = [F.xxhash64(key), F.col(key)]
     if stratum is not None:
-        # The first keys of every task include the first of all, and no task sorts a whole stratum.
-        task = Window.partitionBy("_stratum", "_task").orderBy(*order)
-        ids = ids.withColumn("_task", F.spark_partition_id()).withColumn("_turn", F.row_number().over(task))
-        ids = ids.where(F.col("_turn") <= rows).withColumn("_turn", F.row_number().over(Window.partitionBy("_stratum").orderBy(*order)))
+        # Counts by the leading bits of the hashes show where the last key lies, so that only a few more have to be sorted.
+        ids = ids.withColumn("_bin", F.shiftright(order[0], 48))
+        bins = ids.groupBy("_stratum", "_bin").agg(F.count(F.lit(1)).alias("_keys"))
+        before = F.sum("_keys").over(Window.partitionBy("_stratum").orderBy("_bin")) - F.col("_keys")
+        last = bins.withColumn("_before", before).where(F.col("_before") < rows).groupBy("_stratum").agg(F.max("_bin").alias("_last"))
+        ids = join_lookup(ids, last, "_stratum", "inner").where("_bin <= _last")
+        ids = ids.withColumn("_turn", F.row_number().over(Window.partitionBy("_stratum").orderBy(*order)))
         ids = ids.where(F.col("_turn") <= rows)
         order = [F.col("_turn"), *order]
     ids = ids.orderBy(*order).limit(rows).select(key).distinct()
