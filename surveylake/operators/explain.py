@@ -5,12 +5,6 @@ Logistic model: the attribution of a variable is β·(x − mean x over training
 rows) summed over its terms, exact in log-odds.  It is built from the fitted
 coefficients and training category shares as column expressions, so scoring
 attributions is a projection, not a Python loop.
-
-Tree models: Shapley values by permutation sampling (Štrumbelj and Kononenko,
-2014) against a reference record (training mode of each code, mean of each
-number).  Every record, permutation and step becomes one row, the model scores
-them all in one distributed pass, and each score counts for the variable that
-was switched last and against the one that is switched next.
 """
 
 from __future__ import annotations
@@ -21,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveylake.operators.ml import KEY, NULL_CATEGORY, category_text, positive_probability
+from surveylake.operators.ml import KEY, NULL_CATEGORY, category_text
 from surveylake.presets import DEFAULT_FEATURES, PROTECTED, FeatureSpec
 
 
@@ -73,63 +67,6 @@ def linear_attributions(df: DataFrame, terms, spec: FeatureSpec = DEFAULT_FEATUR
     return df.select(*keep, F.explode(F.array(*cols)).alias("a")).select(*keep, "a.variable", "a.phi")
 
 
-def reference_record(train: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> dict:
-    """Training mode of each categorical feature (as text) and mean of each number."""
-    aggs = [F.mode(category_text(c)).alias(c) for c in spec.categorical]
-    aggs += [F.avg(F.col(n).cast("double")).alias(n) for n in spec.numeric]
-    row = train.agg(*aggs).first()
-    return {k: row[k] for k in row.asDict()}
-
-
-def shapley_by_permutation(
-    model: PipelineModel,
-    df: DataFrame,
-    reference: dict,
-    spec: FeatureSpec = DEFAULT_FEATURES,
-    permutations: int = 8,
-    seed: int = 42,
-    keep=KEY,
-) -> DataFrame:
-    """Per record and variable, the mean marginal change in the predicted
-    probability of class 1 when the variable switches from the reference to the
-    record's value, over ``permutations`` orders drawn from a hash of the key.
-    ``keep`` are the columns to return, the key among them.
-
-    Per record the attributions add up to f(record) − f(reference) exactly.
-    """
-    variables = list(spec.variables)
-    nv = len(variables)
-    key = F.concat_ws(":", *[F.col(k).cast("string") for k in KEY])
-    base = df.select(*keep, *[F.col(v) for v in variables]).withColumn("_key", key)
-    perms = base.withColumn("_m", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))))
-    order = F.array(*[F.struct(F.xxhash64(F.col("_key"), F.col("_m"), F.lit(i), F.lit(seed)).alias("h"), F.lit(i).alias("i")) for i in range(nv)])
-    perms = perms.withColumn("_perm", F.transform(F.array_sort(order), lambda s: s["i"]))
-    steps = perms.withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(nv))))
-    # A variable takes the record's value once it is among the first _t of the order.
-    mixed = []
-    for i, v in enumerate(variables):
-        on = F.array_position(F.col("_perm"), F.lit(i)) <= F.col("_t")
-        if v in spec.categorical:
-            ref = reference[v]
-            ref_value = F.lit(None).cast("string") if ref == NULL_CATEGORY else F.lit(ref)
-            mixed.append(F.when(on, F.col(v).cast("string")).otherwise(ref_value).alias(v))
-        else:
-            mixed.append(F.when(on, F.col(v).cast("double")).otherwise(F.lit(float(reference[v]))).alias(v))
-    rows = steps.select(*keep, "_m", "_t", "_perm", *mixed)
-    scored = model.transform(rows).select(*keep, "_m", "_t", "_perm", positive_probability().alias("_f"))
-    names = F.array(*[F.lit(v) for v in variables])
-
-    def signed(step: Column, value: Column) -> Column:
-        # NULL before the first and after the last step.
-        return F.struct(F.get(names, F.get(F.col("_perm"), step)).alias("variable"), value.alias("value"))
-
-    # All steps of a record come from one task, so its sums are formed before the shuffle.
-    parts = F.explode(F.array(signed(F.col("_t") - 1, F.col("_f")), signed(F.col("_t"), -F.col("_f"))))
-    added = scored.select(*keep, parts.alias("part")).where("part.variable IS NOT NULL")
-    total = F.sum("part.value") / permutations
-    return added.groupBy(*keep, F.col("part.variable").alias("variable")).agg(total.alias("phi"))
-
-
 def importance(attributions: DataFrame) -> DataFrame:
     """Mean absolute attribution per variable."""
     return attributions.groupBy("variable").agg(F.avg(F.abs("phi")).alias("importance"))

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveylake.operators import evaluation, explain, ml
+from surveylake.operators import evaluation, explain, ml, tree_shap
 from surveylake.plans.inputs import SurveyTables
 from surveylake.presets import DEFAULT_FEATURES, TARGET, FeatureSpec
 from surveylake.session import materialize, workspace
@@ -304,21 +304,16 @@ def rank_factors(spark: SparkSession, tables_dir: str, lake_dir: str | None = No
     return explain.rank_factors(feature_importance(spark, tables_dir, lake_dir))
 
 
-def tree_attributions(
-    spark: SparkSession, tables_dir: str, lake_dir: str | None = None, permutations: int = 8
-) -> DataFrame:
-    """Per test record and variable, sampled Shapley values of the random
-    forest and the gradient-boosted trees (probability scale)."""
+def tree_attributions(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Per test record and variable, exact Shapley values of the random forest
+    (probability of informality) and the gradient-boosted trees (log-odds)."""
     lake = workspace(spark, tables_dir, lake_dir)
     ts = ml.prepare(_gold(spark, tables_dir))
     try:
-        reference = explain.reference_record(ts.train)
-        test = ts.test.select(*ml.KEY, *DEFAULT_FEATURES.variables)
         parts = []
         for name, est in (("random_forest", ml.random_forest()), ("gradient_boosting", ml.gradient_boosting())):
-            model = _pipeline(ts.encoder, est.fit(ml.model_input(ts.train)))
-            phi = explain.shapley_by_permutation(model, test, reference, permutations=permutations)
-            parts.append(phi.withColumn("model", F.lit(name)))
+            paths = tree_shap.leaf_paths(spark, est.fit(ml.model_input(ts.train)), ml.feature_slots(ts.train), f"{lake}/{MODELS}/{name}")
+            parts.append(tree_shap.attributions(ts.test, paths, ml.KEY).withColumn("model", F.lit(name)))
         out = _store(parts[0].unionByName(parts[1]), f"{lake}/tree_attributions")
     finally:
         ts.release()
@@ -334,13 +329,13 @@ def explain_chosen_model(spark: SparkSession, tables_dir: str, lake_dir: str | N
         rows = _comparison(ts, models)
         best = next(r[0] for r in rows if r[-1])
         keep = (*ml.KEY, "protected")
-        test = explain.with_protected(ts.test).select(*keep, *DEFAULT_FEATURES.variables)
+        test = explain.with_protected(ts.test)
         if best == "logistic_regression":
             terms = explain.linear_terms(ts.encoder, models[best], ts.train)
             phi = explain.linear_attributions(test, terms, keep=keep)
         else:
-            model, reference = _pipeline(ts.encoder, models[best]), explain.reference_record(ts.train)
-            phi = explain.shapley_by_permutation(model, test, reference, keep=keep)
+            paths = tree_shap.leaf_paths(spark, models[best], ml.feature_slots(ts.train), f"{lake}/{MODELS}/{best}")
+            phi = tree_shap.attributions(test, paths, keep)
         phi = materialize(phi)
         imp = explain.importance(phi).select(
             F.lit("importance").alias("kind"), F.lit(None).cast("string").alias("attribute"), F.lit(None).cast("int").alias("grp"),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from surveylake.operators import explain, ml
+from surveylake.operators import explain, ml, tree_shap
 from surveylake.plans import modelling
 from surveylake.presets import FeatureSpec
 
@@ -50,20 +50,13 @@ def test_attributions_add_up_to_log_odds(training):
     assert worst < 1e-9
 
 
-def test_shapley_efficiency(training):
-    rf = ml.random_forest().fit(ml.model_input(training.train))
-    model = modelling._pipeline(training.encoder, rf)
-    reference = explain.reference_record(training.train)
-    test = training.test.select(*ml.KEY, *ml.DEFAULT_FEATURES.variables).limit(40)
-    phi = explain.shapley_by_permutation(model, test, reference, permutations=4).groupBy(*ml.KEY).agg(F.sum("phi").alias("s"))
-    ref_row = test.limit(1).select(
-        *[F.lit(reference[v]).cast("string" if v in ml.DEFAULT_FEATURES.categorical else "double").alias(v) if reference[v] != "NULL"
-          else F.lit(None).cast("string").alias(v) for v in ml.DEFAULT_FEATURES.variables]
-    )
-    f_ref = model.transform(ref_row).select(ml.positive_probability().alias("p")).first().p
-    f = model.transform(test).select(*ml.KEY, ml.positive_probability().alias("f"))
-    worst = phi.join(f, list(ml.KEY)).select(F.max(F.abs(F.col("s") - (F.col("f") - F.lit(f_ref))))).first()[0]
-    assert worst < 1e-9
+def test_tree_attributions_of_encoded_records(spark, training, tmp_path):
+    model = ml.random_forest().fit(ml.model_input(training.train))
+    paths = tree_shap.leaf_paths(spark, model, ml.feature_slots(training.train), str(tmp_path / "forest"))
+    phi = tree_shap.attributions(training.test, paths, ml.KEY).groupBy(*ml.KEY).agg(F.sum("phi").alias("phi"), F.count("variable").alias("n"))
+    scored = model.transform(training.test).select(*ml.KEY, ml.positive_probability().alias("p"))
+    worst, least = phi.join(scored, list(ml.KEY)).agg(F.max(F.abs(F.col("phi") + paths.base - F.col("p"))), F.min("n")).first()
+    assert worst < 1e-9 and least == len(ml.DEFAULT_FEATURES.variables)
 
 
 def test_split_ignores_partitioning(spark, data_root):
