@@ -53,10 +53,10 @@ class SurveyTables:
     def regions(self) -> DataFrame:
         return self.table("state_regions", "uf", "region_code", "region_name")
 
-    def gold(self) -> DataFrame:
-        """Gold with the file period columns."""
+    def gold(self, lines: DataFrame | None = None) -> DataFrame:
+        """Gold with the file period columns, of all lines unless some are given."""
         # Copies are alike, so the rows that Gold drops go before copies are grouped.
-        kept = typed_records(self.tagged(), self.fields, self.special_codes, where=has_target())
+        kept = typed_records(self.tagged(lines=lines), self.fields, self.special_codes, where=has_target())
         return gold_frame(kept, self.regions())
 
     def silver_columns(self) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from surveylake.operators import evaluation, runlog
+from surveylake.operators import bootstrap, evaluation, runlog
 from surveylake.sources.tables import read_table
 
 
@@ -39,6 +39,11 @@ def fairness_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("model", "attribute", "grp", "n", "recall", "fpr", "recall_gap", "fpr_gap")
 
 
+def fairness_gap_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in recall and false-positive rate between protected groups, with 95% intervals."""
+    return bootstrap.fairness_gap_intervals(_scores(spark, tables_dir))
+
+
 def stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start, end, duration and row counts per logged stage run."""
     return runlog.stage_metrics(_run_log(spark, tables_dir))
