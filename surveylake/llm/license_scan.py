@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.license_ids import SHORT_NAMES, identifier_labels, in_words
+from surveylake.llm.license_texts import CLAUSES
 from surveylake.llm.spans import by_range, exists_near, let, match_spans
 from surveylake.llm.work import read_corpus
 
@@ -87,17 +88,6 @@ TAG = r"spdx licen[sc]e identifier "
 TAG_LIST = r"[a-z0-9 ]{2,100} (or|and) "
 UNDER = r"(licen[sc]ed|released|distributed|published) under ((the|an?|either|both) )?(terms of )?(the )?"
 UNDER_LIST = r"(apache|artistic|boost|bsd|epl|isc|mit|mpl|[al]?gpl|zlib)[a-z0-9 ]{0,60} (or|and) (the )?"
-# Wordings of licence texts that don't name the licence.
-WORDINGS = [
-    ("apache-2.0", "compliance", r"you may not use this file except in compliance with the licen[sc]e", 0.95),
-    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification", 0.9),
-    ("gpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e", 0.98),
-    ("isc", "hereby", r"permission to use copy modify and or distribute this software for any purpose", 0.9),
-    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy", 0.95),
-    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 0.98),
-    ("proprietary", "confidential", r"(proprietary and confidential|confidential and proprietary)", 0.8),
-    ("proprietary", "unauthorized", r"unauthorized (copying|use|distribution|reproduction)( of this \w+)?", 0.8),
-]
 
 
 @dataclass(frozen=True)
@@ -132,9 +122,9 @@ def short_name_rules() -> list[Rule]:
 
 
 def default_rules() -> list[Rule]:
-    """Every way to refer to each licence, short names, and the wordings, by falling certainty."""
+    """Every way to refer to each licence, short names, and the clauses of licence texts, by falling certainty."""
     rules = [Rule(label, key, how.format(name), sure) for label, key, name in LICENSES for how, sure in REFERENCES]
-    return sorted(rules + short_name_rules() + [Rule(*w) for w in WORDINGS], key=lambda r: -r.certainty)
+    return sorted(rules + short_name_rules() + [Rule(*w) for w in CLAUSES], key=lambda r: -r.certainty)
 
 
 def _count_words(words: Column) -> Column:
