@@ -19,6 +19,8 @@ from surveylake.functions.ordered import join_same_group
 # Largest difference between a share and its target, and the largest last step, at which factors count as found.
 TOLERANCE = 1e-11
 SETTLED = 1e-6
+# A last step of this size means that some factors go on to zero.
+RUNAWAY = 0.5
 MAX_STEPS = 200
 
 
@@ -37,8 +39,11 @@ def fit_factors(weights: np.ndarray, member: np.ndarray, shares: np.ndarray) ->
         gaps = member.T @ now - shares
         step = -np.linalg.lstsq(member.T @ (member * now[:, None]), gaps, rcond=1e-13)[0]
         change = np.abs(member @ step).max()
-        if np.abs(gaps).max() <= TOLERANCE and change <= SETTLED:
-            return np.exp(member @ logs)
+        if np.abs(gaps).max() <= TOLERANCE:
+            if change <= SETTLED:
+                return np.exp(member @ logs)
+            if change > RUNAWAY:
+                return None
         step /= max(1.0, change)
         while value(logs + step) > value(logs) + 1e-15 and np.abs(step).max() > 1e-12:
             step /= 2

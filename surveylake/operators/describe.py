@@ -89,6 +89,9 @@ def describe_all(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             F.count("value").alias("unique"),
             F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("c")).alias("neg"), F.col("value").alias("v")))).alias("_top"),
         )
+        # Without rows, a column has no values to count.
+        listed = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, text))).alias("column_name"))
+        stats = listed.join(stats, "column_name", "left").fillna(0, ["count"])
         parts.append(
             stats.select(
                 "column_name", "count",

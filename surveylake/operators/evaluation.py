@@ -81,9 +81,12 @@ def common_records(scored: DataFrame, key: str = "k", model: str = "model") -> D
 
 def compare_models(scored: DataFrame) -> DataFrame:
     """Five metrics per model over the same records; best = greatest AUC
-    (ties: greatest F1, then model name)."""
+    (ties: greatest F1, then model name).
+
+    A model without any score leaves no common records: all have n = 0 then."""
     rows = common_records(scored)
     metrics = classification_metrics(rows).join(auc_roc(rows).select("model", "auc"), "model")
+    metrics = join_same_group(scored.select("model").distinct(), metrics, ["model"], "left").fillna(0, ["n"])
     rank = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("f1").desc_nulls_last(), F.col("model"))
     return metrics.withColumn("best", F.row_number().over(rank) == 1).select(
         "model", "n", "accuracy", "precision", "recall", "f1", "auc", "best"

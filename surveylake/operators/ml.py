@@ -79,6 +79,12 @@ def fit_encoder(train: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> Pipel
     return Pipeline(stages=encoder_stages(spec)).fit(train)
 
 
+def without_unseen(rows: DataFrame, encoder: PipelineModel, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
+    """``rows`` with NULL for categories that the fitted ``encoder`` (or a model that begins with it) never saw."""
+    seen = dict(zip(spec.categorical, encoder.stages[1].labelsArray))
+    return rows.withColumns({c: F.when(category_text(c).isin(*labels), F.col(c)) for c, labels in seen.items()})
+
+
 def feature_slots(encoded: DataFrame, column: str = "features") -> list[tuple[str, str | None]]:
     """(variable, category) of each slot of the assembled vector, read from its
     ML attribute metadata; numbers have category None."""

@@ -47,7 +47,7 @@ def dashboard_feed(spark: SparkSession, tables_dir: str, lake_dir: str | None =
         ),
         _long(
             coverage, "coverage", F.col("first_period"), F.col("last_period"), {"periods": "periods"},
-            text=F.date_format("last_load", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+            text=F.date_format(F.to_utc_timestamp("last_load", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         ),
     ]
     out = parts[0]

@@ -259,7 +259,7 @@ def score_new_quarter(
         period = (latest["file_year"], latest["file_quarter"])
     rows = gold.where((F.col("file_year") == period[0]) & (F.col("file_quarter") == period[1]))
     p = ml.positive_probability()
-    scored = model.transform(rows).select(
+    scored = model.transform(ml.without_unseen(rows, model)).select(
         "source_file", "line_no", p.alias("score"), (p >= 0.5).cast("int").alias("prediction"), "V2007", "V2010",
         "file_year", "file_quarter",
     )

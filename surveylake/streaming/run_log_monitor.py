@@ -29,13 +29,22 @@ def utc_day(ts: str) -> F.Column:
 
 
 def monitor(entries: DataFrame) -> DataFrame:
-    """Streaming aggregate of a run-log stream."""
+    """Streaming aggregate of a run-log stream: one row per day, stage and run."""
     clean = entries.withColumn("stage", F.lower(F.trim("stage"))).dropDuplicates()
     duration = duration_seconds()
-    return clean.groupBy(utc_day("started").alias("day"), "stage").agg(
+    return clean.groupBy(utc_day("started").alias("day"), "stage", "run_id").agg(
+        F.max(~F.coalesce(F.col("ok"), F.lit(False))).alias("failed"),
+        F.sum(duration).alias("duration_s"),
+        F.count(duration).alias("timed"),
+    )
+
+
+def summarize(runs: DataFrame) -> DataFrame:
+    """Runs, failed runs and mean duration of an entry, per day and stage."""
+    return runs.groupBy("day", "stage").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.count_if(~F.coalesce(F.col("ok"), F.lit(False))).alias("failures"),
-        F.avg(duration).alias("mean_duration_s"),
+        F.count_if("failed").alias("failures"),
+        F.try_divide(F.sum("duration_s"), F.sum("timed")).alias("mean_duration_s"),
     )
 
 
@@ -50,12 +59,12 @@ def monitor_run_log_stream(spark: SparkSession, tables_dir: str, lake_dir: str |
     out = f"{lake}/run_monitor"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        summarize(batch).write.mode("overwrite").parquet(out)
 
     query = (
         monitor(run_log_stream(spark, tables_dir))
         .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{lake}/streams/run_monitor")
+        .option("checkpointLocation", f"{lake}/streams/runs_by_day_and_stage")
         .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
