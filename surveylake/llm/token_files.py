@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from surveylake.llm.byte_bpe import byte_characters
 from surveylake.llm.work import new_folder, read_corpus, written
 from surveylake.session import join_lookup
 
 DEFINITION_FILE = "word_bpe_49k.json"
 END_ID = 1
-# Full stops and commas that end a word; they are pieces of their own.
-STOPS = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|$)")
+# Full stops and commas that end a word of ASCII or Latin-1 letters; they are pieces of their own.
+STOPS = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\xa0-\xb6\xb8-\xbf]))([.,])(?=\s|$)")
 # Words whose ids a worker remembers between texts, and texts whose ids it holds at a time.
 REMEMBERED_WORDS = 500_000
 ROWS_AT_ONCE = 500
@@ -57,19 +59,35 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.shown = dict(enumerate(byte_characters()))
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as 32-bit integers."""
         words = STOPS.sub(rb" \1", text.lower()).split()
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set(words)
-        if new:
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, array("i", e.ids).tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = {word for word, ids in zip(words, found) if ids is None}
+            if len(self.known) + len(new) > REMEMBERED_WORDS:
+                self.known.clear()
+                new = set(words)
+            self._learn(new)
+            found = map(self.known.__getitem__, words)
+        return b"".join(found)
+
+    def _learn(self, words: set[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            if word.isalpha() or text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                # Letters that the tokenizer leaves as they are make one piece, so the merges are all there is to do.
+                piece = word.decode("latin-1").translate(self.shown)
+                self.known[word] = array("i", [token.id for token in self.model.tokenize(piece)]).tobytes()
+            else:
+                others.append((word, text))
+        encoded = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        self.known.update((word, array("i", e.ids).tobytes()) for (word, _), e in zip(others, encoded))
 
 
 @lru_cache(maxsize=2)
