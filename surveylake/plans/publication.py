@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from surveylake.functions.numbers import safe_ratio
 from surveylake.operators import stats
+from surveylake.operators.linked_cells import exposed_cells, hide_linked_cells
 from surveylake.plans.inputs import SurveyTables
 from surveylake.presets import MIN_CELL_SIZE
 from surveylake.session import materialize, workspace
 from surveylake.sources.layers import committed, read_layer, write_layer
 
 PROTECTED_RATES = "protected_rates"
+LINKED_TABLES = "linked_tables"
+QUARTER = ["Ano", "Trimestre"]
 REGION = ("Ano", "Trimestre", "region_name")
 PUBLISHED_CUTS = ("V2007", "V2010", "VD3004", "VD4010")
 GAP_ATTRIBUTES = ("V2007", "V2010")
@@ -43,6 +46,17 @@ def protect_cells(cells: DataFrame, table: list[str], min_rows: int) -> DataFram
     return marked.withColumn("hidden", hidden).drop("_small", "_n", "_together", "_place")
 
 
+def _regional_sums(gold: DataFrame) -> DataFrame:
+    """Rows and sums per quarter, region, published cut and code."""
+    cuts = [F.col(c) for c in PUBLISHED_CUTS]
+    region = [F.col(c) for c in REGION]
+    sums = stats.weighted(gold).groupingSets([region, *[[*region, c] for c in cuts]], *region, *cuts).agg(
+        F.coalesce(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in PUBLISHED_CUTS], F.lit("all")).alias("cut"),
+        *stats.rate_aggs(),
+    )
+    return sums.withColumn("code", F.coalesce(*cuts))
+
+
 def publish_protected_rates(
     spark: SparkSession, tables_dir: str, lake_dir: str | None = None, min_rows: int = MIN_CELL_SIZE
 ) -> DataFrame:
@@ -51,14 +65,7 @@ def publish_protected_rates(
 
     Hidden cells stay as rows without figures. The table is stored in the workspace.
     """
-    gold = stats.weighted(SurveyTables(spark, tables_dir).gold())
-    cuts = [F.col(c) for c in PUBLISHED_CUTS]
-    region = [F.col(c) for c in REGION]
-    sums = gold.groupingSets([region, *[[*region, c] for c in cuts]], *region, *cuts).agg(
-        F.coalesce(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in PUBLISHED_CUTS], F.lit("all")).alias("cut"),
-        *stats.rate_aggs(),
-    )
-    cells = stats.finish_rate(sums).withColumn("code", F.coalesce(*cuts))
+    cells = stats.finish_rate(_regional_sums(SurveyTables(spark, tables_dir).gold()))
     safe = protect_cells(cells, [*REGION, "cut"], min_rows)
     shown = [F.when(~F.col("hidden"), F.col(c)).alias(c) for c in ("rows", "weight", "rate")]
     columns = [*REGION, "cut", F.col("code").cast("string").alias("value"), "hidden", *shown]
@@ -69,6 +76,39 @@ def publish_protected_rates(
     return read_layer(spark, path).drop("file_year", "file_quarter")
 
 
+def publish_linked_tables(
+    spark: SparkSession, tables_dir: str, lake_dir: str | None = None, min_rows: int = MIN_CELL_SIZE
+) -> DataFrame:
+    """Regional and national informality rates by quarter, overall and by sex, race, schooling
+    and sector, published together.
+
+    Cells are hidden so that even all totals combined leave at least ``min_rows``
+    possible counts for each of them. The finished tables are checked for that
+    before they are stored in the workspace.
+    """
+    sums = _regional_sums(SurveyTables(spark, tables_dir).gold())
+    regional = materialize(
+        sums.select(*QUARTER, F.lit(False).alias("national"), "region_name", "cut", "code", "rows", "weight", "_wy")
+    )
+    country = regional.groupBy(*QUARTER, "cut", "code").agg(*[F.sum(c).alias(c) for c in ("rows", "weight", "_wy")])
+    country = country.withColumns({"national": F.lit(True), "region_name": F.lit(None).cast("string")})
+    value = F.col("code").cast("string").alias("value")
+    cells = stats.finish_rate(regional.unionByName(country)).select(
+        *QUARTER, "national", "region_name", "cut", value, "rows", "rate"
+    )
+    marked = materialize(hide_linked_cells(cells, QUARTER, min_rows))
+    exposed = exposed_cells(marked, QUARTER, min_rows).count()
+    if exposed:
+        raise ValueError(f"{exposed} hidden cells can be worked out from the tables")
+    shown = [F.when(~F.col("hidden"), F.col(c)).alias(c) for c in ("rows", "rate")]
+    columns = [*QUARTER, "national", "region_name", "cut", "value", "hidden", *shown]
+    path = f"{workspace(spark, tables_dir, lake_dir)}/{LINKED_TABLES}"
+    table = marked.select(*columns, F.col("Ano").alias("file_year"), F.col("Trimestre").alias("file_quarter"))
+    # Quarters that no longer have rows are emptied.
+    write_layer(table, path, periods=committed(spark, path))
+    return read_layer(spark, path).drop("file_year", "file_quarter")
+
+
 def decompose_informality_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far differing jobs, schooling and places explain the informality gaps by sex and race.
 

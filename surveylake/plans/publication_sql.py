@@ -37,6 +37,23 @@ SELECT Ano, Trimestre, region_name, cut, CAST(code AS VARCHAR) AS value, hidden,
 FROM marked
 """
 
+# All cells of the linked tables as they are before any is hidden.
+LINKED_CELLS = GOLD_CTE + """,
+long AS (
+  SELECT Ano, Trimestre, region_name, V1028, alvo, unnest([
+    {'cut': 'all', 'code': NULL}, {'cut': 'V2007', 'code': V2007}, {'cut': 'V2010', 'code': V2010},
+    {'cut': 'VD3004', 'code': VD3004}, {'cut': 'VD4010', 'code': VD4010}]) AS c
+  FROM gold WHERE V1028 IS NOT NULL
+),
+levels AS (
+  SELECT Ano, Trimestre, n AS national, CASE WHEN NOT n THEN region_name END AS region_name, c, V1028, alvo
+  FROM long CROSS JOIN (VALUES (false), (true)) AS t(n)
+)
+SELECT Ano, Trimestre, national, region_name, c.cut AS cut, CAST(c.code AS VARCHAR) AS value,
+  count(*) AS rows, CAST(sum(V1028 * alvo) AS DOUBLE) / NULLIF(CAST(sum(V1028) AS DOUBLE), 0) AS rate
+FROM levels GROUP BY ALL
+"""
+
 _FACTORS = ("region_name", "VD3004", "VD4010", "VD4011", "V4018", "V4040", "VD2002", "V2007", "V2010")
 
 DECOMPOSE_INFORMALITY_GAPS = GOLD_CTE + ",\nlong AS (\n" + "\n  UNION ALL ".join(
