@@ -78,5 +78,7 @@ def orphan_codes(records: DataFrame, codebook: DataFrame, variables: list[str],
     """Coded values with no codebook row for their variable and record year."""
     long = unpivot_codes(records, variables, keep=(year_col,)).withColumnRenamed(year_col, "year")
     known = clean_codebook(codebook).select("year", "variable", "code")
-    missing = long.join(known, ["year", "variable", "code"], "left_anti")
-    return missing.groupBy("variable", "code").agg(F.count(F.lit(1)).alias("n"))
+    # Counted first, so that the join sees each code of a year once.
+    counts = long.groupBy("year", "variable", "code").agg(F.count(F.lit(1)).alias("n"))
+    missing = counts.join(known, ["year", "variable", "code"], "left_anti")
+    return missing.groupBy("variable", "code").agg(F.sum("n").alias("n"))

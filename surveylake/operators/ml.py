@@ -155,13 +155,13 @@ def model_input(df: DataFrame) -> DataFrame:
     return df.select("features", "label")
 
 
-def logistic_regression(n_train: int) -> LogisticRegression:
-    """L2 logistic regression minimising ½‖β‖² + Σ log-loss (C = 1) with an
+def logistic_regression(n_train: int, c: float = 1.0) -> LogisticRegression:
+    """L2 logistic regression minimising ½‖β‖² + C · Σ log-loss with an
     unpenalised intercept on unscaled features: Spark's objective is the
-    mean log-loss plus regParam·½‖β‖², so regParam = 1 / n."""
+    mean log-loss plus regParam·½‖β‖², so regParam = 1 / (C · n)."""
     return LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=1000, tol=1e-10,
-        regParam=1.0 / max(n_train, 1), elasticNetParam=0.0, standardization=False, fitIntercept=True,
+        regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0, standardization=False, fitIntercept=True,
     )
 
 

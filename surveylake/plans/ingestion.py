@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from surveylake.functions.periods import file_quarter, file_year, period_grid, period_label
 from surveylake.functions.records import strip_cr
 from surveylake.presets import DEFAULT_QUARTERS, DEFAULT_YEARS, FILE_PREFIX
-from surveylake.session import workspace
+from surveylake.session import materialize, workspace
 from surveylake.sources.archives import (
     archive_contents,
     archive_members,
@@ -67,11 +67,12 @@ def unzip_period_archives(spark: SparkSession, tables_dir: str, prefix: str = FI
     """Numbered raw records of each valid period archive's text member, and
     one error row per archive that breaks the one-text-member rule."""
     archives = period_archives(_archives(spark, tables_dir, "path", "content"), prefix)
-    summaries = archive_summaries(archives)
-    lines = archive_contents(archives).where(F.col("line_no").isNotNull())
+    # Written once, since lines and summaries both come from it.
+    contents = materialize(archive_contents(archives))
+    summaries, lines = contents.where(F.col("line_no").isNull()), contents.where(F.col("line_no").isNotNull())
     # An archive whose member fails part-way (bad CRC) is invalid: keep only
     # lines of archives whose streamed summary is clean.
-    kept = lines.join(F.broadcast(_valid_paths(summaries)), "archive_path", "left_semi")
+    kept = lines.join(_valid_paths(summaries), "archive_path", "left_semi")
     errors = summaries.where(F.col("error").isNotNull()).select(
         "archive_path", "member", F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("binary").alias("line"), "error"
     )

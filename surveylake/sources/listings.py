@@ -14,30 +14,32 @@ def listing_year(url) -> F.Column:
     return F.when(y != "", y.cast("int"))
 
 
+def archive_names(listings: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
+    """The period archives (plain or with a _<digits> revision) that yearly pages link to, in page order.
+
+    Only archives of the page's own year count.
+    """
+    links = F.regexp_extract_all("html", F.lit(f'href="({prefix}_0[0-9]{{5}}(?:_[0-9]+)?[.]zip)"'), F.lit(1))
+    found = listings.select("url", listing_year(F.col("url")).alias("ano"), F.posexplode(links).alias("place", "name"))
+    digits = F.substring(F.col("name"), len(prefix) + 3, 5)
+    return found.where(F.substring(digits, 2, 4).cast("int") == F.col("ano")).withColumn(
+        "trimestre", F.substring(digits, 1, 1).cast("int")
+    )
+
+
 def resolve_archive_links(listings: DataFrame, periods: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     """For each (ano, trimestre) the first href in its year's page naming the
-    period archive (plain or with a _<digits> revision), and its full url.
+    period archive, and its full url.
 
-    Pages join periods on their year (an equi-join), and the per-period regex
-    is a column, so one pass serves every period.
+    Names are taken from the pages before the join, so no page leaves its task.
     """
-    pages = listings.select("url", "html", listing_year(F.col("url")).alias("_year")).where(F.col("_year").isNotNull())
-    joined = periods.join(F.broadcast(pages), periods["ano"] == pages["_year"], "left")
-    pattern = F.concat(
-        F.lit(f'href="({prefix}_0'), joined["trimestre"].cast("string"), joined["ano"].cast("string"),
-        F.lit(r'(?:_[0-9]+)?[.]zip)"'),
-    )
-    named = joined.withColumn("_pat", pattern).withColumn("_name", F.expr("regexp_extract(html, _pat, 1)"))
-    hit = F.col("_name").isNotNull() & (F.col("_name") != "")
-    best = named.groupBy("ano", "trimestre").agg(
-        F.min(F.when(hit, F.struct(F.col("url"), F.col("_name")))).alias("_hit")
-    )
-    return best.select(
+    first = archive_names(listings, prefix).groupBy("ano", "trimestre").agg(F.min(F.struct("url", "place", "name")).alias("_hit"))
+    return periods.select("ano", "trimestre").distinct().join(first, ["ano", "trimestre"], "left").select(
         "ano",
         "trimestre",
         F.col("_hit").isNotNull().alias("found"),
-        F.col("_hit._name").alias("archive_name"),
-        F.concat(F.col("_hit.url"), F.col("_hit._name")).alias("archive_url"),
+        F.col("_hit.name").alias("archive_name"),
+        F.concat("_hit.url", "_hit.name").alias("archive_url"),
     )
 
 
