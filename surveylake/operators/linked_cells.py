@@ -189,6 +189,11 @@ def _linked(cells: pd.DataFrame, least: int) -> LinkedCells:
     return LinkedCells(keys, [int(n) for n in cells["rows"]], least)
 
 
+def _one_task_each(cells: DataFrame, tables: list[str]) -> DataFrame:
+    """Deals groups of linked tables over the tasks: they are small, but take long to search."""
+    return cells.repartition(max(1, cells.select(*tables).distinct().count()), *tables)
+
+
 def hide_linked_cells(cells: DataFrame, tables: list[str], least: int) -> DataFrame:
     """Adds ``hidden`` so that readers who combine all totals are left with ``least`` possible counts for every hidden cell.
 
@@ -202,7 +207,7 @@ def hide_linked_cells(cells: DataFrame, tables: list[str], least: int) -> DataFr
         return group.assign(hidden=[i in hidden for i in range(len(group))])
 
     schema = cells.withColumn("hidden", F.lit(True)).schema
-    return cells.groupBy(*tables).applyInPandas(mark, schema)
+    return _one_task_each(cells, tables).groupBy(*tables).applyInPandas(mark, schema)
 
 
 def exposed_cells(cells: DataFrame, tables: list[str], least: int) -> DataFrame:
@@ -212,7 +217,7 @@ def exposed_cells(cells: DataFrame, tables: list[str], least: int) -> DataFrame:
         linked, hidden = _linked(group, least), {i for i, h in enumerate(group["hidden"]) if h}
         return group[[i in hidden and not linked.is_safe(i, hidden) for i in range(len(group))]]
 
-    return cells.groupBy(*tables).applyInPandas(find, cells.schema)
+    return _one_task_each(cells, tables).groupBy(*tables).applyInPandas(find, cells.schema)
 
 
 # Executors run the search without the package installed.
