@@ -1,7 +1,7 @@
 """Token counts under a unigram vocabulary, without building the tokens.
 
 A word's tokens are the pieces of the vocabulary with the highest total
-log-probability. Words are sorted, which walks their trie depth first: the scores
+log-probability, which is learned from how often each piece occurs in the corpus. Words are sorted, which walks their trie depth first: the scores
 of a prefix are computed once and shared by all words that begin with it, and a
 word's count is stored at its end.
 """
@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from os.path import commonprefix
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +30,41 @@ REMEMBERED_WORDS = 500_000
 SHARED_CHARACTERS = 64
 
 
-def read_vocabulary(path: str) -> dict[str, float]:
-    """Pieces of a SentencePiece model with log-probabilities that fall with their rank by Zipf's law."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+@lru_cache(maxsize=2)
+def _model(content: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=content)
+
+
+def count_pieces(texts: DataFrame, content: bytes) -> DataFrame:
+    """How often each piece (``piece_id``, ``n``) of a SentencePiece model occurs in the column ``text``."""
+    shared = texts.sparkSession.sparkContext.broadcast(content)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = _model(shared.value)
+        total = np.zeros(model.get_piece_size(), dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"].dropna():
+                total += np.bincount(model.encode(text, num_threads=1), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"piece_id": found, "n": total[found]})
+
+    counts = texts.select("text").mapInPandas(counted, "piece_id long, n long")
+    return counts.groupBy("piece_id").agg(F.sum("n").alias("n"))
+
+
+def learn_vocabulary(texts: DataFrame, path: str) -> dict[str, float]:
+    """Pieces of a SentencePiece model with their log-probabilities in all texts.
+
+    Every piece counts once more than it occurs, so that unseen ones keep a small
+    probability. The counts collected are as many as the model has pieces.
+    """
+    with open(path, "rb") as file:
+        content = file.read()
+    model = _model(content)
     ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    total = math.log(sum(1 / (rank + 2) for rank in range(len(ids))))
-    return {model.id_to_piece(i): -math.log(rank + 2) - total for rank, i in enumerate(ids)}
+    counts = {r["piece_id"]: r["n"] for r in count_pieces(texts, content).collect()}
+    total = math.log(sum(counts.get(i, 0) + 1 for i in ids))
+    return {model.id_to_piece(i): math.log(counts.get(i, 0) + 1) - total for i in ids}
 
 
 class TokenCounter:
@@ -117,7 +147,7 @@ def count_tokens(spark: SparkSession, vocabulary: dict[str, float], text: Column
 
 
 def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Words and tokens of every document."""
-    vocabulary = read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """Words and tokens of every document, under piece probabilities learned from all of them."""
     documents = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
+    vocabulary = learn_vocabulary(documents, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     return documents.select("doc_id", count_tokens(spark, vocabulary).alias("found")).select("doc_id", "found.*")
