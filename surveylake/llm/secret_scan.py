@@ -125,11 +125,13 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 def _ordered(*groups: tuple[str, Column]) -> Column:
     """Spans of several kinds as structs (start, kind, end), by start and then kind."""
-    tagged = [
-        F.transform(spans, lambda s, k=KINDS.index(kind): F.struct(s["start"].alias("start"), F.lit(k).alias("kind"), s["end"].alias("end")))
-        for kind, spans in groups
-    ]
-    return F.array_sort(F.concat(*tagged))
+
+    def tagged(kind: str, spans: Column) -> Column:
+        number = F.lit(KINDS.index(kind)).alias("kind")
+        # The function has one argument only: a second one would get each span's place in the array.
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), number, s["end"].alias("end")))
+
+    return F.array_sort(F.concat(*(tagged(kind, spans) for kind, spans in groups)))
 
 
 def _joined(spans: Column) -> Column:
