@@ -67,9 +67,9 @@ class YearlyLayouts:
         for year, fields in self.replicates.items():
             if fields:
                 places = F.expr(f"array({', '.join(f'struct({f.start} AS start, {f.width} AS width)' for f in fields)})")
-                found = F.transform(
-                    places, lambda p: parse_number(field_text(F.col("line"), p["start"], p["width"]), "decimal")
-                )
+                # Parsing refers to a text several times, so the texts are sliced first.
+                texts = F.transform(places, lambda p: field_text(F.col("line"), p["start"], p["width"]))
+                found = F.transform(texts, lambda text: parse_number(text, "decimal"))
                 found = F.when(F.col("rec_len") >= record_end(fields), found)
                 weights = F.when(F.col("file_year") == year, found).otherwise(weights)
         return weights

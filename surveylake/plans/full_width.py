@@ -87,10 +87,10 @@ def standard_errors_by_replicates(spark: SparkSession, tables_dir: str) -> DataF
     copies = materialize(repeated_records(tagged))
     first = join_lookup(typed, copies, ["source_file", *KEY_COLUMNS]).where("first_line IS NULL OR line_no = first_line")
     regions = read_table(spark, tables_dir, "state_regions", "uf", "region_name")
-    weights = F.concat(F.array(WEIGHT), layouts.replicate_weights())
-    weighted = gold_frame(first, regions).select(*PERIOD_COLUMNS, *CUTS, "alvo", weights.alias("weights"))
-    complete = weighted.where(F.forall("weights", lambda w: w.isNotNull()))
-    found = replicate_errors(complete.withColumn("weights", F.col("weights").cast("array<double>")))
+    weights = F.concat(F.array(WEIGHT), layouts.replicate_weights()).cast("array<double>")
+    # As a generated column the weights are parsed once; a filter on a computed one would parse them again.
+    weighted = gold_frame(first, regions).select(*PERIOD_COLUMNS, *CUTS, "alvo", F.explode(F.array(weights)).alias("weights"))
+    found = replicate_errors(weighted.where(F.forall("weights", lambda w: w.isNotNull())))
     margin = INTERVAL * F.col("standard_error")
     return found.select(
         F.col("file_year").alias("ano"), F.col("file_quarter").alias("trimestre"), "cut", "value", "records", "rate",

@@ -90,3 +90,10 @@ def test_standard_errors(spark, data_root, folder):
         error = math.sqrt(sum((x - rate) ** 2 for x in others) / len(others))
         assert (r.rate, r.standard_error) == pytest.approx((rate, error), abs=1e-9)
         assert (r.ci_low, r.ci_high) == pytest.approx((rate - 1.96 * error, rate + 1.96 * error), abs=1e-9)
+
+
+def test_no_filter_parses_the_replicate_weights_again(spark, data_root):
+    found = full_width.standard_errors_by_replicates(spark, f"{data_root}/sf0.01")
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("transform(" in line for line in plan) == 1
+    assert not any("transform(" in line for line in plan if "Filter" in line)
