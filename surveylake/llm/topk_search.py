@@ -24,6 +24,8 @@ SCALE = 1024
 BLOCK_ROWS = 8192
 QUERY_BLOCK_ROWS = 1024
 BINS = 4096
+# Groups of vector blocks that each get a copy of all queries; as many tasks can share the work.
+GROUPS = 64
 
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -59,21 +61,24 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     n = vectors.count()
     blocks = max(1, -(-n // BLOCK_ROWS))
+    groups = min(blocks, GROUPS)
     rows = written(pack(vectors.select("id", "vector").repartition(blocks)))
     asked = pack(queries.select("id", "vector").repartition(max(1, -(-queries.count() // QUERY_BLOCK_ROWS))))
     asked = written(asked.toDF("query_block", "query_ids", "queries"))
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     bound = min(int(vectors.agg(F.max(squares)).first()[0] or 0) + 1, 2**62)
     # No score lies outside -bound .. bound, as no product exceeds the largest square.
-    spread, width = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), 1
+    width = 1
     while width * BINS <= 2 * bound:
         width *= BINS
     limits = None
 
     def passed(work: Callable, schema: str) -> DataFrame:
-        pairs, limited = rows.join(spread, "block"), limits is not None
-        if limited:
-            pairs = pairs.join(limits, "query_block")
+        limited = limits is not None
+        sought = asked.join(limits, "query_block") if limited else asked
+        copies = sought.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        # The copies of the queries outgrow any broadcast, though the queries look small, so both sides are shuffled.
+        pairs = rows.withColumn("group", F.col("block") % groups).join(copies.hint("merge"), "group")
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

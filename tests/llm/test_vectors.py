@@ -1,6 +1,6 @@
 import numpy as np
 
-from surveylake.llm import vector_neardup
+from surveylake.llm import topk_search, vector_neardup
 from surveylake.llm.topk_search import top_scores
 from surveylake.llm.vector_neardup import find_near_duplicates
 
@@ -28,6 +28,21 @@ def test_top_scores_of_huge_components_and_few_rows(spark):
     assert top_scores(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
+def test_copies_of_the_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "BLOCK_ROWS", 20)
+    matrix = np.random.default_rng(3).integers(-3, 4, (600, 2000)).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "id long, vector array<double>").cache()
+    # All 120 queries take 2 MB; with a copy for each of 30 blocks they are far beyond this limit.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        found = {(r["query_id"], r["rank"]): r["score"] for r in top_scores(vectors, vectors.where("id % 5 = 0"), 2).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    assert found == {(i, n): int(s) for i in range(0, 600, 5) for n, s in enumerate(np.sort(scores[i])[:-3:-1], 1)}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(6, 5))
