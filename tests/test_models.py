@@ -69,6 +69,36 @@ def test_split_ignores_partitioning(spark, data_root):
     assert 0.15 < share < 0.25
 
 
+def test_backtest_orders_rows_once_for_all_quarters(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    spec = FeatureSpec(categorical=("V2007", "V2010"), numeric=("V2009",))
+    # Made up for the test: code 5 first occurs in the last quarter, and some ages are missing.
+    rows = [
+        ("f", i, int(rng.random() < 0.3 + 0.2 * (i % 2)), 1 + i % 2, 5 if i >= 450 and i % 3 == 0 else 1 + i % 4,
+         None if i % 7 == 0 else int(rng.integers(14, 80)), 2023 + i // 450, 1 if i >= 450 else 3 + i // 225)
+        for i in range(600)
+    ]
+    gold = spark.createDataFrame(
+        rows, "source_file STRING, line_no BIGINT, alvo INT, V2007 INT, V2010 INT, V2009 INT, file_year INT, file_quarter INT"
+    )
+    number = F.col("file_year") * 4 + F.col("file_quarter")
+    expected = []
+    for year, quarter in ((2023, 4), (2024, 1)):
+        now = year * 4 + quarter
+        ts = ml.prepare(gold.where(number <= now), spec, test=number == now)
+        found = modelling._metrics(ml.score(modelling._fit_logistic(ts), ts.test, "m"))["m"]
+        expected.append((year, quarter, ts.n_train, ts.n_test, pytest.approx(found["accuracy"]), pytest.approx(found["auc"], abs=1e-6)))
+        ts.release()
+
+    frame, shuffles = type(gold), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda self, *args: shuffles.append(args) or repartition(self, *args))
+    monkeypatch.setattr(modelling.SurveyTables, "gold", lambda self: gold)
+    monkeypatch.setattr(modelling.SurveyTables, "gold_columns", lambda self: gold.columns[:-2])
+    assert [tuple(r) for r in modelling.backtest_model_by_quarter(spark, "unused", spec).collect()] == expected
+    assert len(shuffles) == 1
+
+
 def test_forbidden_feature_is_rejected():
     with pytest.raises(ml.ForbiddenFeature):
         ml.check_features(FeatureSpec(numeric=("V2009", "VD4016")))
